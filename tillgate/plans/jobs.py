@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillgate.operators import faults as F_
 from tillgate.operators import gates as G
 from tillgate.operators import monitor as M
 from tillgate.operators import profile as P
@@ -206,3 +207,40 @@ def gate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_rates_by_ingestion_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.gate_rates_by_ingestion_day(_silver(spark, data_dir))
+
+
+# Defect injection ------------------------------------------------------------------
+
+def inject_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank product ids on rows whose id ends with '0'."""
+    return F_.inject_missing(_bronze(spark, data_dir))
+
+
+def inject_bad_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-positive quantities on rows whose id ends with '1'."""
+    return F_.inject_bad_quantity(_bronze(spark, data_dir))
+
+
+def inject_bad_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unparsable or negative prices on rows whose id ends with '2'."""
+    return F_.inject_bad_price(_bronze(spark, data_dir))
+
+
+def inject_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale times 3-12 hours before ingestion on rows whose id ends with '3'."""
+    return F_.inject_late(_bronze(spark, data_dir))
+
+
+def inject_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale times reset to 1-90 minutes before ingestion on every row."""
+    return F_.inject_out_of_order(_bronze(spark, data_dir))
+
+
+def inject_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered copies of the first batch's rows whose id ends with '4'."""
+    return F_.inject_replays(_bronze(spark, data_dir))
+
+
+def damaged_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All defects in the simulator's order."""
+    return F_.damaged_copy(_bronze(spark, data_dir))
