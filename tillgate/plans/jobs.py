@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillgate.operators import approx as A
 from tillgate.operators import faults as F_
 from tillgate.operators import gates as G
+from tillgate.operators import models as ML
 from tillgate.operators import monitor as M
 from tillgate.operators import profile as P
 from tillgate.operators.silver import build_silver, keep_latest
@@ -244,3 +246,40 @@ def inject_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 def damaged_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """All defects in the simulator's order."""
     return F_.damaged_copy(_bronze(spark, data_dir))
+
+
+# Estimates and learned reports -------------------------------------------------------
+
+def approx_distinct_keys_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct ids per batch."""
+    return A.approx_distinct_keys_by_batch(_bronze(spark, data_dir))
+
+
+def approx_distinct_products_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct products per store."""
+    return A.approx_distinct_products_by_store(_bronze(spark, data_dir))
+
+
+def approx_freshness_percentiles_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated lag percentiles per store over Silver."""
+    return A.approx_freshness_percentiles_by_store(_silver(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most Bronze rows."""
+    return A.approx_top_products(_bronze(spark, data_dir))
+
+
+def sampled_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rate from a 1% sample of Silver (at least 10,000 rows)."""
+    return A.sampled_late_rate(_silver(spark, data_dir))
+
+
+def late_arrival_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed late-arrival probability per store and hour of day."""
+    return ML.late_arrival_risk_model(_silver(spark, data_dir))
+
+
+def price_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows scored against their product's usual price."""
+    return ML.price_anomaly_flags(_bronze(spark, data_dir))
