@@ -106,6 +106,11 @@ def batch_profile(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) ->
         X.count_when(bad).alias("bad"),
         X.count_when(late).alias("late"),
     )
+    return batch_profile_from_groups(groups)
+
+
+def batch_profile_from_groups(groups: DataFrame) -> DataFrame:
+    """batch_profile from (batch, id, n, bad, late) groups, one row per batch and id."""
     key_rows = F.sum("n").over(Window.partitionBy(KEY))
     groups = groups.withColumn(
         "dup", F.when(F.col(KEY).isNotNull() & (key_rows > 1), F.col("n")).otherwise(F.lit(0))
@@ -118,9 +123,8 @@ def batch_profile(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) ->
     )
 
 
-def batch_quality(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per batch counts of batch_profile with their shares, ordered by batch."""
-    p = batch_profile(bronze, config)
+def with_batch_shares(p: DataFrame) -> DataFrame:
+    """batch_profile counts with their shares of the batch's rows, ordered by batch."""
     return p.select(
         BATCH,
         "total_rows",
@@ -133,6 +137,11 @@ def batch_quality(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) ->
     ).orderBy(BATCH)
 
 
+def batch_quality(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per batch counts of batch_profile with their shares, ordered by batch."""
+    return with_batch_shares(batch_profile(bronze, config))
+
+
 def keyless_rows_by_batch(bronze: DataFrame) -> DataFrame:
     """Per batch, rows with no usable id, split into NULL, '' and white-space ids."""
     keyless = bronze.where(X.is_blank(KEY))

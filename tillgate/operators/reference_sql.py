@@ -425,3 +425,26 @@ REPORT_SQL = {
     "gate_reconciliation": GATE_RECONCILIATION_SQL,
     "gate_rates_by_ingestion_day": GATE_RATES_BY_INGESTION_DAY_SQL,
 }
+
+STREAM_HOURLY_STORE_VOLUME_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us(transaction_time) / 3600000000) AS BIGINT) * 3600000000) AS window_start,
+  store_id, count(*) AS row_count,
+  count(*) FILTER (WHERE (epoch_us(ingestion_time) - epoch_us(transaction_time)) // 60000000 > 120) AS late_rows
+FROM pos_transactions WHERE transaction_time IS NOT NULL GROUP BY 1, 2
+"""
+
+INJECT_MISSING_SQL = """
+SELECT * REPLACE (CASE WHEN transaction_id IS NOT NULL AND suffix(transaction_id, '0') THEN '' ELSE product_id END AS product_id)
+FROM pos_transactions
+"""
+
+# Streams end equal to the batch report over the whole table.
+STREAM_SQL = {
+    "stream_late_rate_by_store": LATE_RATE_BY_STORE_SQL,
+    "stream_invalid_by_reason": INVALID_BY_REASON_SQL,
+    "stream_revenue_by_store": REVENUE_BY_STORE_SQL,
+    "stream_freshness_distribution": FRESHNESS_DISTRIBUTION_SQL,
+    "stream_duplicate_keys": DUPLICATE_KEYS_SQL,
+    "stream_batch_quality": BATCH_QUALITY_SQL,
+    "stream_hourly_store_volume": STREAM_HOURLY_STORE_VOLUME_SQL,
+}
