@@ -58,8 +58,8 @@ def parse_price(c) -> Column:
     separators give NULL, so they can never pass a ``> 0`` test.
     """
     c = _col(c)
-    v = F.when(c.rlike(_DECIMAL_TEXT), c.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    v = c.try_cast("double")
+    return F.when(c.rlike(_DECIMAL_TEXT) & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def lag_minutes(event, ingest) -> Column:
