@@ -13,7 +13,7 @@ from tillgate.sources.reference_sql import LOADING_SQL
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(LOADING_SQL))
-def test_loading_matches_reference(spark, data_root, name, scale):
+def test_loading_matches_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     df = getattr(loading, name)(spark, data_dir)
     got = df.collect()

@@ -13,7 +13,7 @@ from tillgate.plans import jobs
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
-def test_report_matches_reference(spark, data_root, name, scale):
+def test_report_matches_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     df = getattr(jobs, name)(spark, data_dir)
     got = df.collect()
