@@ -87,15 +87,11 @@ def inject_replays(
     ingestion_time (10..90 whole minutes later) and source_batch (one of
     ``targets``).  By default the chosen rows are the least batch's ids ending
     in '4' and the targets are the second and third least batch names; those
-    names come from a one-row aggregate over the distinct batches, attached by a
-    broadcast cross join, so nothing is collected to the driver.
+    three names come from a top-3 over the distinct batches, attached by a
+    broadcast cross join of one small row, so nothing is collected to the driver.
     """
-    names = (
-        df.select(BATCH)
-        .where(F.col(BATCH).isNotNull())
-        .distinct()
-        .agg(F.sort_array(F.collect_list(BATCH)).alias("_names"))
-    )
+    least = df.select(BATCH).where(F.col(BATCH).isNotNull()).distinct().orderBy(BATCH).limit(3)
+    names = least.agg(F.sort_array(F.collect_list(BATCH)).alias("_names"))
     base = df.crossJoin(F.broadcast(names))
     first = F.element_at(F.col("_names"), 1)
     if where is None:

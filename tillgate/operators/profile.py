@@ -31,11 +31,14 @@ def _bad_numbers(config: QualityConfig = DEFAULT_CONFIG):
 
 
 def duplicate_keys(bronze: DataFrame, key: str = KEY) -> DataFrame:
-    """Keys seen more than once, how often, and the sorted distinct batches they came in."""
-    per_batch = bronze.groupBy(key, BATCH).agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_batch.groupBy(key).agg(
-        F.sum("n").alias("duplicate_count"),
-        F.sort_array(F.collect_list(BATCH)).alias("_batches"),
+    """Keys seen more than once, how often, and the sorted distinct batches they came in.
+
+    One shuffle: the count and the batch set are partial aggregates, and a set
+    holds at most one entry per batch however many rows its key has.
+    """
+    per_key = bronze.groupBy(key).agg(
+        F.count(F.lit(1)).alias("duplicate_count"),
+        F.sort_array(F.collect_set(BATCH)).alias("_batches"),
     )
     return (
         per_key.where(F.col("duplicate_count") > 1)
