@@ -44,3 +44,20 @@ def test_cycle_rerun_appends_nothing_and_repeats_gates(spark, sf001):
     assert first == second
     assert B.read_bronze(spark, f"{ws}/bronze", f"{ws}/load_log").count() == rows_after_first
     assert os.path.isdir(f"{ws}/reports/revenue_by_store") and os.path.isdir(f"{ws}/reports/batch_quality")
+
+
+def test_silver_files_are_sorted_within_each_date(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from tillgate.sources import silver_store as S
+
+    ws = storage.new_workspace(spark, "test-layout")
+    version = S.replace_silver(spark, build_silver(read_pos_transactions(spark, sf001)), f"{ws}/silver")
+    files = glob.glob(f"{S.version_path(f'{ws}/silver', version)}/transaction_date=*/*.parquet")
+    assert files
+    for path in files:
+        t = pq.read_table(path, columns=["store_id", "is_valid"]).to_pylist()
+        keys = [((r["store_id"] is not None), r["store_id"] or "", r["is_valid"]) for r in t]
+        assert keys == sorted(keys)
