@@ -58,6 +58,6 @@ def test_silver_files_are_sorted_within_each_date(spark, sf001):
     files = glob.glob(f"{S.version_path(f'{ws}/silver', version)}/transaction_date=*/*.parquet")
     assert files
     for path in files:
-        t = pq.read_table(path, columns=["store_id", "is_valid"]).to_pylist()
+        t = pq.ParquetFile(path).read(columns=["store_id", "is_valid"]).to_pylist()
         keys = [((r["store_id"] is not None), r["store_id"] or "", r["is_valid"]) for r in t]
         assert keys == sorted(keys)
