@@ -251,44 +251,35 @@ def batch_health_summary(bronze: DataFrame, silver: DataFrame, config: QualityCo
     ).orderBy(BATCH)
 
 
-def late_threshold_for_target(
-    silver: DataFrame, target_pct: float = 10.0, bucket_minutes: int = 1440
-) -> DataFrame:
+def late_threshold_for_target(silver: DataFrame, target_pct: float = 10.0) -> DataFrame:
     """Least whole-minute threshold at which fewer than target_pct % of rows are late.
 
     late(t), the rows with lag > t, only drops at observed lag values, so the
-    answer is 0 or one of them.  Suffix counts over the lag histogram are summed
-    in two levels (within a bucket of lags, then over later buckets), so the
-    search is distributed however wide the lag range is.
+    answer is 0 or one of them.  Silver is reduced once to a histogram of lags
+    (one row per distinct whole minute, NULL included); every figure after that
+    is a window or aggregate over that small histogram, in a single chain, so
+    Silver is built and scanned once.
     """
     lag = F.col("freshness_minutes")
-    total = silver.agg(F.count(F.lit(1)).alias("total_rows"))
-    hist = (
-        silver.where(lag.isNotNull())
-        .groupBy(lag.alias("v"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("b", F.floor(F.col("v") / F.lit(bucket_minutes)))
+    hist = silver.groupBy(lag.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    everything = Window.partitionBy()
+    larger = Window.orderBy(F.desc_nulls_last("v")).rowsBetween(Window.unboundedPreceding, -1)
+    target = F.lit(float(target_pct))
+    h = (
+        hist.withColumn("total", F.sum("c").over(everything))
+        .withColumn("late_after", F.coalesce(F.sum("c").over(larger), F.lit(0)))
+        .withColumn("late_at_zero", F.coalesce(F.sum(F.when(F.col("v") > 0, F.col("c"))).over(everything), F.lit(0)))
     )
-    in_bucket = Window.partitionBy("b").orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("above_in_bucket", F.coalesce(F.sum("c").over(in_bucket), F.lit(0)))
-    buckets = hist.groupBy("b").agg(F.sum("c").alias("bc"))
-    later = Window.orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("b", F.coalesce(F.sum("bc").over(later), F.lit(0)).alias("above_buckets"))
-    cand = hist.join(buckets, "b").select(
-        "v", (F.col("above_in_bucket") + F.col("above_buckets")).alias("late_after")
+    fits = F.col("late_after") * F.lit(100.0) < target * F.col("total")
+    h = h.withColumn("best_v", F.min(F.when((F.col("v") >= 0) & fits, F.col("v"))).over(everything))
+    zero_fits = F.col("late_at_zero") * F.lit(100.0) < target * F.col("total")
+    h = h.withColumn("th", F.when(zero_fits, F.lit(0)).otherwise(F.col("best_v")).cast("long"))
+    row = h.agg(
+        F.first("th", ignorenulls=True).alias("threshold_minutes"),
+        F.coalesce(F.sum(F.when(F.col("v") > F.col("th"), F.col("c"))), F.lit(0)).alias("late_rows"),
+        F.coalesce(F.sum("c"), F.lit(0)).alias("total_rows"),
     )
-    at_zero = hist.agg(F.coalesce(F.sum(F.when(F.col("v") > 0, F.col("c"))), F.lit(0)).alias("late_at_zero"))
-    fits = F.col("late_after") * F.lit(100.0) < F.lit(float(target_pct)) * F.col("total_rows")
-    best = cand.crossJoin(_one(total)).where((F.col("v") >= 0) & fits).agg(F.min("v").alias("best_v"))
-    row = total.crossJoin(_one(at_zero)).crossJoin(_one(best))
-    zero_fits = F.col("late_at_zero") * F.lit(100.0) < F.lit(float(target_pct)) * F.col("total_rows")
-    threshold = F.when(F.col("total_rows") == 0, F.lit(None)).when(zero_fits, F.lit(0)).otherwise(F.col("best_v"))
-    row = row.select(threshold.cast("long").alias("threshold_minutes"), "total_rows")
-    late = (
-        silver.crossJoin(_one(row.select("threshold_minutes")))
-        .agg(X.count_when(lag > F.col("threshold_minutes")).alias("late_rows"))
-    )
-    return row.crossJoin(_one(late)).select(
+    return row.select(
         "threshold_minutes",
         "late_rows",
         "total_rows",
