@@ -61,3 +61,15 @@ def test_silver_files_are_sorted_within_each_date(spark, sf001):
         t = pq.ParquetFile(path).read(columns=["store_id", "is_valid"]).to_pylist()
         keys = [((r["store_id"] is not None), r["store_id"] or "", r["is_valid"]) for r in t]
         assert keys == sorted(keys)
+
+
+def test_cycle_matches_sql(spark, data_root):
+    from tests.conftest import duck_rows
+    from tillgate.plans.reference_sql import RUN_QUALITY_CYCLE_SQL
+
+    for scale in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, scale)
+        got = cycle.run_quality_cycle(spark, data_dir)
+        cols, want = duck_rows(RUN_QUALITY_CYCLE_SQL, data_dir)
+        assert got.columns == cols
+        assert normalize_rows(got.collect()) == normalize_rows(want)

@@ -8,14 +8,15 @@ import pytest
 
 from tests.conftest import duck_rows, normalize_rows
 from tillgate.operators.reference_sql import REPORT_SQL
-from tillgate.plans import jobs
+from tillgate.plans import cycle, incremental, jobs
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_report_matches_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
-    df = getattr(jobs, name)(spark, data_dir)
+    module = next(m for m in (jobs, incremental, cycle) if hasattr(m, name))
+    df = getattr(module, name)(spark, data_dir)
     got = df.collect()
     cols, want = duck_rows(REPORT_SQL[name], data_dir)
     assert df.columns == cols

@@ -448,3 +448,32 @@ STREAM_SQL = {
     "stream_batch_quality": BATCH_QUALITY_SQL,
     "stream_hourly_store_volume": STREAM_HOURLY_STORE_VOLUME_SQL,
 }
+
+UPSERT_COUNTS_PER_BATCH_SQL = """
+WITH steps AS (
+  SELECT source_batch, row_number() OVER (ORDER BY source_batch IS NULL, first_ing IS NULL, first_ing, source_batch) AS step
+  FROM (SELECT source_batch, min(ingestion_time) AS first_ing FROM pos_transactions GROUP BY 1)
+),
+r AS (
+  SELECT p.transaction_id, s.step, s.source_batch,
+    dense_rank() OVER (PARTITION BY p.transaction_id ORDER BY p.ingestion_time ASC NULLS FIRST,
+      p.source_batch ASC NULLS FIRST, p.transaction_time ASC NULLS FIRST, p.store_id ASC NULLS FIRST,
+      p.product_id ASC NULLS FIRST, p.quantity ASC NULLS FIRST, p.unit_price ASC NULLS FIRST) AS rk
+  FROM pos_transactions p JOIN steps s ON p.source_batch IS NOT DISTINCT FROM s.source_batch
+),
+g AS (SELECT step, source_batch, transaction_id, count(*) AS n, max(rk) AS best FROM r GROUP BY 1, 2, 3),
+w AS (SELECT *, max(best) OVER (PARTITION BY transaction_id ORDER BY step
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM g)
+SELECT step, source_batch, CAST(sum(n) AS BIGINT) AS rows_in,
+  count(*) FILTER (WHERE prior IS NULL) AS inserted_keys,
+  count(*) FILTER (WHERE prior IS NOT NULL AND best > prior) AS replaced_keys,
+  count(*) FILTER (WHERE prior IS NOT NULL AND best <= prior) AS kept_keys
+FROM w GROUP BY 1, 2
+"""
+
+GATES_SQL = [GATE_LATE_RATE_SQL, GATE_INVALID_RATE_SQL, GATE_UNIQUE_KEYS_SQL, GATE_RECONCILIATION_SQL]
+
+QUALITY_GATE_SUMMARY_SQL = " UNION ALL ".join(f"SELECT * FROM ({g})" for g in GATES_SQL)
+
+REPORT_SQL["upsert_counts_per_batch"] = UPSERT_COUNTS_PER_BATCH_SQL
+REPORT_SQL["quality_gate_summary"] = QUALITY_GATE_SUMMARY_SQL

@@ -62,10 +62,14 @@ FROM d JOIN v ON d.file_name = v.file_name AND v.reason IS NULL
 
 LOAD_BRONZE_FROM_CSV_SQL = f"WITH {_LINES} {_ROWS}"
 
-RESUME_BRONZE_LOAD_SQL = f"""WITH {_LINES} {_ROWS}
+# Rows a resumed load appends; RESUME_WITH holds the CTEs they need.
+RESUME_WITH = _LINES
+RESUME_ROWS_SQL = f"""{_ROWS}
 WHERE d.file_name NOT IN (SELECT file_name FROM load_log WHERE status = 'committed')
 """
 
+RESUME_BRONZE_LOAD_SQL = f"WITH {RESUME_WITH} {RESUME_ROWS_SQL}"
+
 SCAN_BRONZE_DAY_RANGE_SQL = """
 SELECT * FROM pos_transactions
 WHERE (DATE '1970-01-01' + CAST(floor(epoch_us(ingestion_time) / 86400000000) AS INTEGER))
