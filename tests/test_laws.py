@@ -141,10 +141,36 @@ def test_risk_model_beats_overall_rate_on_held_out_rows(pos):
 def test_price_flags_catch_planted_outliers(spark, pos):
     # Made-up entry errors: one row per product priced at 100 times the listed price.
     clean = pos.where(X.parse_price("unit_price") > 0).where(~X.is_blank("product_id"))
-    planted = clean.limit(20).withColumn(
+    popular = clean.groupBy("product_id").count().orderBy(F.desc("count")).limit(5).select("product_id")
+    planted = clean.join(popular, "product_id", "left_semi").limit(20).withColumn(
         "unit_price", (X.parse_price("unit_price") * 100).cast("string")
     ).withColumn("transaction_id", F.concat(F.lit("planted-"), F.col("transaction_id")))
     flags = ML.price_anomaly_flags(clean.unionByName(planted))
     got = flags.where(F.col("transaction_id").startswith("planted-")).agg(F.min(F.col("is_price_anomaly").cast("int"))).first()[0]
     assert got == 1
     assert flags.where(F.col("is_price_anomaly")).count() < 0.05 * clean.count()
+
+
+def test_delivery_risk_scores_match_brute_force(spark, data_root):
+    from tillgate.sources.batch_files import accepted_rows
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    model = ML.late_arrival_risk_model(build_silver(read_pos_transactions(spark, data_dir))).toPandas()
+    rows = accepted_rows(read_batch_lines(spark, data_dir)).toPandas()
+    got = {r.file_name: r for r in ML.late_risk_scores_for_deliveries(
+        spark.createDataFrame(model), accepted_rows(read_batch_lines(spark, data_dir))).collect()}
+    overall = model.late_rows.sum() / model.rows.sum()
+    cell = {(s, h): p for s, h, p in zip(model.store_id, model.hour_of_day, model.late_probability)}
+    store = dict(zip(model.store_id, model.store_late_probability))
+    expected = {}
+    for r in rows.itertuples():
+        if r.transaction_time is None or str(r.transaction_time) == "NaT":
+            p = 0.0
+        else:
+            h = r.transaction_time.hour
+            p = cell.get((r.store_id, h), store.get(r.store_id, overall))
+        expected[r.source_batch] = expected.get(r.source_batch, 0.0) + p
+    assert set(got) == set(expected)
+    for f, e in expected.items():
+        assert abs(got[f].expected_late_rows - e) < 1e-6
+        assert 0 <= got[f].expected_late_rows <= got[f].data_rows

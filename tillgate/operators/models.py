@@ -43,14 +43,24 @@ def late_arrival_risk_model(silver: DataFrame, prior_rows: float = 50.0) -> Data
 
 
 def price_anomaly_flags(
-    bronze: DataFrame, threshold: float = 5.0, max_ratio: float = 3.0, accuracy: int = 1000
+    bronze: DataFrame,
+    threshold: float = 5.0,
+    min_ratio: float = 1.5,
+    max_ratio: float = 3.0,
+    min_rows: int = 20,
+    max_spread: float = 0.25,
+    accuracy: int = 1000,
 ) -> DataFrame:
     """Bronze rows with a usable price, each compared with its product's usual price.
 
     The usual price is the product's median and its spread the median absolute
-    deviation (both from quantile sketches).  A row is flagged when its robust
-    z-score exceeds ``threshold``, or, for products whose prices never vary,
-    when it is more than ``max_ratio`` times above or below the median.
+    deviation (both from quantile sketches).  Entry errors (a slipped decimal
+    point, a unit price typed as a line total) land far from the median, while
+    promotions move a price by a fraction of it.  So a row is flagged when it
+    is more than ``max_ratio`` times above or below the median, or when its
+    robust z-score exceeds ``threshold`` and it is at least ``min_ratio`` times
+    off.  Only products with a usual price are judged: at least ``min_rows``
+    priced rows, with a spread of at most ``max_spread`` times the median.
     """
     price = X.parse_price("unit_price")
     rows = bronze.where(~X.is_blank("product_id")).withColumn("price", price).where(F.col("price") > 0)
@@ -63,7 +73,12 @@ def price_anomaly_flags(
     scale = F.col("_mad") * F.lit(1.4826)
     z = F.when(scale > 0, F.col("_dev") / scale)
     ratio = F.col("price") / F.col("typical_price")
-    flag = F.coalesce(z > threshold, F.lit(False)) | (ratio > max_ratio) | (ratio < 1.0 / max_ratio)
+
+    def off(r: float):
+        return (ratio > r) | (ratio < 1.0 / r)
+
+    usual = (F.col("product_rows") >= min_rows) & (F.col("_mad") <= F.lit(max_spread) * F.col("typical_price"))
+    flag = usual & (off(max_ratio) | (F.coalesce(z > threshold, F.lit(False)) & off(min_ratio)))
     return scored.select(
         "transaction_id",
         "store_id",
@@ -74,5 +89,56 @@ def price_anomaly_flags(
         "product_rows",
         ratio.alias("price_ratio"),
         z.alias("robust_z"),
+        usual.alias("has_usual_price"),
         flag.alias("is_price_anomaly"),
     )
+
+
+def late_risk_scores_for_deliveries(model: DataFrame, rows: DataFrame, config=None) -> DataFrame:
+    """Expected and observed late rows per delivered file under a lateness model.
+
+    Each incoming row takes the late probability of its store and UTC sale hour
+    (the store's rate for an hour the model has not seen, the overall rate for
+    an unseen store); summing them gives the late rows a delivery is expected
+    to carry, next to the rows actually late on arrival.  The model table is
+    joined by key, so its size never limits the rows scored.
+    """
+    from tillgate.config import DEFAULT_CONFIG
+
+    config = config or DEFAULT_CONFIG
+    hour = F.pmod(F.floor(F.unix_micros(config.event_time) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    overall = model.agg((F.sum("late_rows") / F.sum("rows")).alias("_p_all"))
+    stores = model.select(F.col("store_id").alias("_s"), "store_late_probability").distinct()
+    cells = model.select(F.col("store_id").alias("_c"), F.col("hour_of_day").alias("_h"), "late_probability")
+    scored = (
+        rows.withColumn("_hour", hour)
+        .join(cells, F.col("store_id").eqNullSafe(F.col("_c")) & (F.col("_hour") == F.col("_h")), "left")
+        .join(stores, F.col("store_id").eqNullSafe(F.col("_s")), "left")
+        .crossJoin(F.broadcast(overall))
+    )
+    p = F.coalesce("late_probability", "store_late_probability", "_p_all")
+    late = X.lag_minutes(config.event_time, config.ingest_time) > config.late_minutes
+    return (
+        scored.groupBy("source_batch")
+        .agg(
+            F.count(F.lit(1)).alias("data_rows"),
+            F.sum(F.when(F.col(config.event_time).isNotNull(), p).otherwise(F.lit(0.0))).alias("expected_late_rows"),
+            X.count_when(late).alias("observed_late_rows"),
+        )
+        .withColumnRenamed("source_batch", "file_name")
+        .orderBy(F.desc("expected_late_rows"), "file_name")
+    )
+
+
+def price_anomaly_summary_by_product(flags: DataFrame) -> DataFrame:
+    """Per product: scored rows, flagged rows and their share, and the usual price."""
+    return (
+        flags.groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("scored_rows"),
+            X.count_when("is_price_anomaly").alias("flagged_rows"),
+            F.first("typical_price").alias("typical_price"),
+        )
+        .withColumn("flagged_pct", X.pct("flagged_rows", "scored_rows"))
+        .orderBy(F.desc("flagged_rows"), "product_id")
+    )

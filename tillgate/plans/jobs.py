@@ -283,3 +283,17 @@ def late_arrival_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows scored against their product's usual price."""
     return ML.price_anomaly_flags(_bronze(spark, data_dir))
+
+
+def late_risk_scores_for_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly delivered files ranked by the late rows the risk model expects them to carry."""
+    from tillgate.sources.batch_files import accepted_rows
+    from tillgate.sources.tables import read_batch_lines
+
+    model = ML.late_arrival_risk_model(_silver(spark, data_dir))
+    return ML.late_risk_scores_for_deliveries(model, accepted_rows(read_batch_lines(spark, data_dir)))
+
+
+def price_anomaly_summary_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged price rows per product, to direct fixes at the source system."""
+    return ML.price_anomaly_summary_by_product(ML.price_anomaly_flags(_bronze(spark, data_dir)))
