@@ -61,3 +61,22 @@ def test_silver_upsert_over_many_micro_batches_and_restart(spark, data_root, shu
     got = S.revenue_by_store_view(handler.tables["revenue_by_store"].read()).collect()
     cols, want = duck_rows(STREAM_SQL["stream_revenue_by_store"], os.path.join(data_root, "odd"))
     assert normalize_rows(got) == normalize_rows(want)
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark):
+    from tillgate.streaming.state import BucketedTable
+
+    ws = storage.new_workspace(spark, "test-buckets")
+    table = BucketedTable(spark, f"{ws}/t", "k string, v long", ["k"])
+    first = spark.createDataFrame([(f"key{i}", i) for i in range(500)] + [(None, -1)], "k string, v long")
+    table.upsert(first, 0)
+    buckets, manifest = table._manifest()
+    assert len(manifest) == buckets
+    update = spark.createDataFrame([("key7", 70), ("new", 1)], "k string, v long")
+    table.upsert(update, 1)
+    table.upsert(update, 1)  # a replayed epoch rewrites the same buckets from the same input
+    _, after = table._manifest()
+    rewritten = [b for b, e in after.items() if e == 1]
+    assert 1 <= len(rewritten) <= 2
+    rows = {r.k: r.v for r in table.read().collect()}
+    assert len(rows) == 502 and rows["key7"] == 70 and rows["new"] == 1 and rows[None] == -1

@@ -24,7 +24,7 @@ from tillgate.functions import exprs as X
 from tillgate.operators.profile import _bad_numbers, batch_profile_from_groups, with_batch_shares
 from tillgate.operators.silver import enrich
 from tillgate.sources import bronze as B
-from tillgate.streaming.state import EpochTable, add_counts, upsert
+from tillgate.streaming.state import BucketedTable, EpochTable, add_counts
 
 KEY = "transaction_id"
 
@@ -117,12 +117,14 @@ class SilverUpsert:
 
     def __init__(self, spark: SparkSession, workspace: str, measures: list[str], config: QualityConfig = DEFAULT_CONFIG):
         self.spark, self.config = spark, config
-        self.state = EpochTable(spark, f"{workspace}/silver_rows", BRONZE_SCHEMA)
+        self.state = BucketedTable(spark, f"{workspace}/silver_rows", BRONZE_SCHEMA, [KEY])
         self.tables = {m: EpochTable(spark, f"{workspace}/{m}", measure(m).schema()) for m in measures}
 
     def __call__(self, touched: DataFrame, epoch: int) -> None:
-        prev = self.state.read(before=epoch)
-        new = touched.select(*BRONZE_COLUMNS)
+        new = touched.select(*BRONZE_COLUMNS).cache()
+        buckets, _ = self.state._manifest(before=epoch)
+        hit = sorted(r.b for r in new.select(self.state.bucket_of(buckets).alias("b")).distinct().collect())
+        prev = self.state.read(before=epoch, only=hit)
         old = prev.select(*[F.col(c).alias(f"_o_{c}") for c in BRONZE_COLUMNS], F.lit(True).alias("_o_present"))
         j = new.join(old, new[KEY].eqNullSafe(old[f"_o_{KEY}"]), "left")
         order = list(self.config.version_order)
@@ -130,7 +132,7 @@ class SilverUpsert:
         changed = j.where(F.col("_o_present").isNull() | ~same).cache()
         added = changed.select(*BRONZE_COLUMNS)
         removed = changed.where(F.col("_o_present")).select(*[F.col(f"_o_{c}").alias(c) for c in BRONZE_COLUMNS])
-        self.state.write(upsert(prev, added, [KEY]), epoch)
+        self.state.upsert(added, epoch)
         signed = enrich(added, self.config).withColumn("_sign", F.lit(1)).unionByName(
             enrich(removed, self.config).withColumn("_sign", F.lit(-1))
         )
@@ -138,6 +140,7 @@ class SilverUpsert:
             m = measure(name)
             table.write(add_counts(table.read(before=epoch), m.delta(signed), m.keys, list(m.counts)), epoch)
         changed.unpersist()
+        new.unpersist()
 
 
 def _survivors(rows: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -217,10 +220,10 @@ class KeyedUpsert:
     """foreachBatch handler replacing the rows of the keys a micro-batch updated."""
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType, keys: list[str]):
-        self.table, self.keys = EpochTable(spark, location, schema), keys
+        self.table, self.keys = BucketedTable(spark, location, schema, keys), keys
 
     def __call__(self, updated: DataFrame, epoch: int) -> None:
-        self.table.write(upsert(self.table.read(before=epoch), updated, self.keys), epoch)
+        self.table.upsert(updated, epoch)
 
 
 def duplicate_key_counts(spark: SparkSession, rows: DataFrame, workspace: str) -> DataFrame:

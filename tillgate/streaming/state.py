@@ -64,3 +64,67 @@ def add_counts(current: DataFrame, delta: DataFrame, keys: list[str], measures:
     out = j.select(*cols)
     nonzero = reduce(lambda a, b: a | b, [F.col(m) != 0 for m in measures])
     return out.where(nonzero)
+
+
+class BucketedTable:
+    """A keyed table stored in key buckets; an epoch rewrites only the buckets it touches.
+
+    Layout: ``<location>/epoch=<e>/bucket=<b>/`` holds bucket ``b`` as written
+    by epoch ``e``, and ``<location>/manifest/epoch=<e>/`` maps every bucket to
+    the epoch holding its current rows.  A manifest is written last, so readers
+    switch to an epoch's buckets all at once, and a replayed epoch rewrites
+    the same buckets from the same inputs.  The bucket count is fixed by the
+    first epoch (the session's shuffle partitions, at least 16) and kept in the
+    manifest, so a bucket stays near the size of one shuffle partition.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: T.StructType, keys: list[str]):
+        self.spark, self.location, self.schema, self.keys = spark, location.rstrip("/"), schema, keys
+
+    def _manifest(self, before: int | None = None) -> tuple[int, dict[int, int]]:
+        manifests = EpochTable(
+            self.spark,
+            f"{self.location}/manifest",
+            T.StructType(
+                [
+                    T.StructField("bucket", T.IntegerType()),
+                    T.StructField("epoch", T.LongType()),
+                    T.StructField("buckets", T.IntegerType()),
+                ]
+            ),
+        )
+        # A manifest has one row per bucket: table metadata, not data.
+        rows = manifests.read(before).collect()
+        if not rows:
+            return max(16, int(self.spark.conf.get("spark.sql.shuffle.partitions"))), {}
+        return rows[0].buckets, {r.bucket: r.epoch for r in rows}
+
+    def bucket_of(self, buckets: int):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
+
+    def read(self, before: int | None = None, only: list[int] | None = None) -> DataFrame:
+        """Current rows (as of the newest manifest older than ``before``), optionally of some buckets."""
+        _, manifest = self._manifest(before)
+        wanted = manifest if only is None else {b: manifest[b] for b in only if b in manifest}
+        paths = [f"{self.location}/epoch={e}/bucket={b}" for b, e in sorted(wanted.items())]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def upsert(self, updates: DataFrame, epoch: int) -> None:
+        """Replaces the rows of ``updates``' keys and adds new keys, touching only their buckets."""
+        buckets, manifest = self._manifest(before=epoch)
+        tagged = updates.withColumn("bucket", self.bucket_of(buckets))
+        # The touched bucket numbers are metadata: at most one per bucket.
+        touched = sorted(r.bucket for r in tagged.select("bucket").distinct().collect())
+        if touched:
+            prev = self.read(before=epoch, only=touched)
+            merged = upsert(prev, updates.select(*prev.columns), self.keys)
+            typed = merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+            out = typed.withColumn("bucket", self.bucket_of(buckets)).repartition("bucket")
+            out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.location}/epoch={epoch}")
+        manifest.update({b: epoch for b in touched})
+        rows = [(b, e, buckets) for b, e in sorted(manifest.items())]
+        self.spark.createDataFrame(rows, "bucket int, epoch long, buckets int").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{self.location}/manifest/epoch={epoch}")
