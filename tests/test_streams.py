@@ -67,7 +67,10 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark):
     from tillgate.streaming.state import BucketedTable
 
     ws = storage.new_workspace(spark, "test-buckets")
-    table = BucketedTable(spark, f"{ws}/t", "k string, v long", ["k"])
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = BucketedTable(spark, f"{ws}/t", schema, ["k"])
     first = spark.createDataFrame([(f"key{i}", i) for i in range(500)] + [(None, -1)], "k string, v long")
     table.upsert(first, 0)
     buckets, manifest = table._manifest()
