@@ -73,3 +73,27 @@ def test_cycle_matches_sql(spark, data_root):
         cols, want = duck_rows(RUN_QUALITY_CYCLE_SQL, data_dir)
         assert got.columns == cols
         assert normalize_rows(got.collect()) == normalize_rows(want)
+
+
+def test_store_merge_equals_rebuild_and_keeps_untouched_days(spark, sf001):
+    import datetime as dt
+
+    from tillgate.config import SILVER_COLUMNS
+    from tillgate.sources import silver_store as S
+
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    bronze = read_pos_transactions(spark, sf001)
+    last = bronze.agg(F.max("source_batch")).first()[0]
+    ws = storage.new_workspace(spark, "test-merge")
+    loc = f"{ws}/silver"
+    S.replace_silver(spark, build_silver(bronze.where(~F.col("source_batch").eqNullSafe(last)), processed_at=t0), loc)
+    before = S._manifest(spark, loc)
+    S.merge_into_store(spark, bronze.where(F.col("source_batch") == last), loc, processed_at=t1)
+    after = S._manifest(spark, loc)
+    merged = S.read_silver(spark, loc)
+    cols = [c for c in SILVER_COLUMNS if c != "silver_processed_at"]
+    assert normalize_rows(merged.select(*cols).collect()) == normalize_rows(build_silver(bronze).select(*cols).collect())
+    stamps = {r.source_batch == last: r.silver_processed_at for r in merged.select("source_batch", "silver_processed_at").distinct().collect()}
+    assert stamps[False] == t0 and stamps[True] == t1
+    carried = [d for d in before if after.get(d) == before[d]]
+    assert carried, "days the batch does not touch keep their earlier files"

@@ -1,36 +1,77 @@
-"""The Silver table: replaced in full as a new version, read at its latest committed version.
-
-A Parquet overwrite in place is not atomic, so each rebuild writes a new
-``version=N`` folder and readers take the greatest version whose write finished
-(its _SUCCESS marker exists): readers never see a partial table.  Inside a
-version, files are partitioned by UTC transaction date and sorted by store_id
-and is_valid, so Parquet statistics let date, store and validity filters skip
-row groups.
+"""The Silver table: date-partitioned, versioned by partition, switched by manifest.
+
+Layout: ``<location>/data/v=<n>/transaction_date=<day>/`` holds the days that
+version ``n`` wrote, and ``<location>/manifest/v=<n>/`` maps every day of the
+table to the version holding it.  A manifest is written only after its data,
+so readers, who follow the newest committed manifest, never see a partial
+table.  A full rebuild writes every day; a merge rewrites only the days its
+new rows land in or leave, and every other day is carried over by reference.
+Inside a day, files are sorted by store_id and is_valid, so Parquet statistics
+let store and validity filters skip row groups.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillgate.config import SILVER_COLUMNS, SILVER_SCHEMA
+from tillgate.config import BRONZE_COLUMNS, DEFAULT_CONFIG, SILVER_COLUMNS, SILVER_SCHEMA, QualityConfig
 from tillgate.functions import exprs as X
+from tillgate.operators.silver import enrich, keep_latest
 from tillgate.sources import storage
 
-_PREFIX = "version="
+_V = "v="
+_DAY = "transaction_date="
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_MANIFEST = T.StructType([T.StructField("day_dir", T.StringType()), T.StructField("version", T.LongType())])
+# Survivor order fields that Silver keeps as delivered; two rows from different
+# batches never tie on them.
+_STORED_ORDER = ["ingestion_time", "source_batch", "transaction_time", "store_id", "product_id"]
 
 
 def versions(spark: SparkSession, location: str) -> list[int]:
     """Committed Silver versions, oldest first."""
+    base = f"{location.rstrip('/')}/manifest"
     found = []
-    for name in storage.list_dirs(spark, location):
-        if name.startswith(_PREFIX) and storage.is_committed(spark, f"{location}/{name}"):
-            found.append(int(name[len(_PREFIX):]))
+    for name in storage.list_dirs(spark, base):
+        if name.startswith(_V) and storage.is_committed(spark, f"{base}/{name}"):
+            found.append(int(name[len(_V):]))
     return sorted(found)
 
 
 def version_path(location: str, version: int) -> str:
-    return f"{location.rstrip('/')}/{_PREFIX}{version:06d}"
+    """Folder of the days written by ``version``."""
+    return f"{location.rstrip('/')}/data/{_V}{version:06d}"
+
+
+def _manifest_path(location: str, version: int) -> str:
+    return f"{location.rstrip('/')}/manifest/{_V}{version:06d}"
+
+
+def _manifest(spark: SparkSession, location: str, version: int | None = None) -> dict[str, int]:
+    found = versions(spark, location)
+    if version is None:
+        if not found:
+            return {}
+        version = found[-1]
+    # One row per day of the table: metadata, not data.
+    rows = spark.read.schema(_MANIFEST).parquet(_manifest_path(location, version)).collect()
+    return {r.day_dir: r.version for r in rows}
+
+
+def _next_version(spark: SparkSession, location: str) -> int:
+    names = storage.list_dirs(spark, f"{location.rstrip('/')}/data") + storage.list_dirs(
+        spark, f"{location.rstrip('/')}/manifest"
+    )
+    known = [int(n[len(_V):]) for n in names if n.startswith(_V)]
+    return (max(known) + 1) if known else 1
+
+
+def day_dir(ts) -> F.Column:
+    """Name of the date folder a row's sale time falls in."""
+    day = X.utc_date(ts).cast("string")
+    return F.concat(F.lit(_DAY), F.coalesce(day, F.lit(_NULL_DAY)))
 
 
 def layout(silver: DataFrame, cluster_by=("store_id", "is_valid")) -> DataFrame:
@@ -45,25 +86,82 @@ def layout(silver: DataFrame, cluster_by=("store_id", "is_valid")) -> DataFrame:
     )
 
 
-def replace_silver(spark: SparkSession, silver: DataFrame, location: str) -> int:
-    """Writes ``silver`` as the next version and returns its number."""
-    known = [int(n[len(_PREFIX):]) for n in storage.list_dirs(spark, location) if n.startswith(_PREFIX)]
-    version = (max(known) + 1) if known else 1
-    layout(silver.select(*SILVER_COLUMNS)).write.mode("errorifexists").partitionBy("transaction_date").parquet(
-        version_path(location, version)
+def _write_days(spark: SparkSession, silver: DataFrame, location: str, version: int, keep: dict[str, int]) -> None:
+    path = version_path(location, version)
+    layout(silver.select(*SILVER_COLUMNS)).write.mode("overwrite").partitionBy("transaction_date").parquet(path)
+    written = {d: version for d in storage.list_dirs(spark, path) if d.startswith(_DAY)}
+    manifest = {**keep, **written}
+    rows = [(d, v) for d, v in sorted(manifest.items())]
+    spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("overwrite").parquet(
+        _manifest_path(location, version)
     )
+
+
+def replace_silver(spark: SparkSession, silver: DataFrame, location: str) -> int:
+    """Writes ``silver`` in full as the next version and returns its number."""
+    version = _next_version(spark, location)
+    _write_days(spark, silver, location, version, keep={})
     return version
 
 
-def read_silver(spark: SparkSession, location: str, version: int | None = None) -> DataFrame:
-    """Silver at ``version``, or at the latest committed one; empty when none exists."""
-    if version is None:
-        found = versions(spark, location)
-        if not found:
-            return spark.createDataFrame([], SILVER_SCHEMA)
-        version = found[-1]
-    schema = SILVER_SCHEMA.add("transaction_date", "date")
-    return spark.read.schema(schema).parquet(version_path(location, version)).select(*SILVER_COLUMNS)
+def read_silver(
+    spark: SparkSession, location: str, version: int | None = None, days: list[str] | None = None
+) -> DataFrame:
+    """Silver at ``version`` (default: the newest), optionally only some day folders."""
+    manifest = _manifest(spark, location, version)
+    if days is not None:
+        manifest = {d: v for d, v in manifest.items() if d in set(days)}
+    paths = [f"{version_path(location, v)}/{d}" for d, v in sorted(manifest.items())]
+    if not paths:
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    return spark.read.schema(SILVER_SCHEMA).parquet(*paths).select(*SILVER_COLUMNS)
+
+
+def merge_into_store(
+    spark: SparkSession,
+    batch_rows: DataFrame,
+    location: str,
+    config: QualityConfig = DEFAULT_CONFIG,
+    processed_at=None,
+) -> int:
+    """Upserts one batch into stored Silver by key, rewriting only the days it changes.
+
+    Existing matches are found from Silver's key, day and order columns only,
+    joined to the batch's best row per key (the small side).  A key takes the
+    batch's row when that row beats its current one; new keys are inserted;
+    all other rows keep their values and processing time.  Returns the new
+    version.
+    """
+    key = config.key
+    version = _next_version(spark, location)
+    prev = _manifest(spark, location)
+    incoming = enrich(keep_latest(batch_rows.select(*BRONZE_COLUMNS), config), config, processed_at)
+    inc = incoming.select(F.col(key).alias("_nk"), F.struct(*_STORED_ORDER).alias("_no"))
+    cur = read_silver(spark, location).select(
+        F.col(key).alias("_k"), F.struct(*_STORED_ORDER).alias("_o"), day_dir("transaction_time").alias("_day")
+    )
+    matched = cur.join(inc, cur["_k"].eqNullSafe(inc["_nk"]), "inner").select(
+        "_nk", "_day", (F.col("_no") > F.col("_o")).alias("_beats")
+    )
+    outcome = incoming.join(matched, incoming[key].eqNullSafe(matched["_nk"]), "left")
+    winners = outcome.where(F.col("_beats").isNull() | F.col("_beats"))
+    replaced = matched.where("_beats").select("_nk", "_day")
+    # The touched day folders are metadata: at most one per calendar day.
+    touched = {
+        r.d
+        for r in winners.select(day_dir("transaction_time").alias("d"))
+        .unionByName(replaced.select(F.col("_day").alias("d")))
+        .distinct()
+        .collect()
+    }
+    if not touched:
+        _write_days(spark, spark.createDataFrame([], SILVER_SCHEMA), location, version, keep=prev)
+        return version
+    kept = read_silver(spark, location, days=sorted(touched))
+    kept = kept.join(replaced, kept[key].eqNullSafe(replaced["_nk"]), "left_anti")
+    rewritten = kept.unionByName(winners.select(*SILVER_COLUMNS))
+    _write_days(spark, rewritten, location, version, keep={d: v for d, v in prev.items() if d not in touched})
+    return version
 
 
 def write_report(report: DataFrame, location: str, name: str) -> str:
