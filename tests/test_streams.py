@@ -83,3 +83,35 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark):
     assert 1 <= len(rewritten) <= 2
     rows = {r.k: r.v for r in table.read().collect()}
     assert len(rows) == 502 and rows["key7"] == 70 and rows["new"] == 1 and rows[None] == -1
+
+
+def test_file_landing_restart_appends_each_file_once(spark, data_root):
+    from tillgate.sources import bronze as B
+    from tillgate.sources.tables import read_batch_lines
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    lines = read_batch_lines(spark, data_dir)
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    folder = tempfile.mkdtemp(prefix="tillgate-landing-")
+    # One Parquet file per delivered file, as a landing folder would hold them.
+    for i, name in enumerate(names):
+        staging = os.path.join(folder, f"staging{i}")
+        lines.where(F.col("file_name") == name).coalesce(1).write.parquet(staging)
+        src = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+        os.link(os.path.join(staging, src), os.path.join(folder, f"lines_{i:04d}.parquet"))
+    ws = storage.new_workspace(spark, "test-landing")
+
+    def stream(pattern):
+        return (
+            spark.readStream.schema(Q.LINES_SCHEMA)
+            .option("pathGlobFilter", pattern)
+            .option("maxFilesPerTrigger", 3)
+            .parquet(folder)
+        )
+
+    S.land_files_stream(spark, stream("lines_000*.parquet"), ws)
+    final = S.land_files_stream(spark, stream("lines_*.parquet"), ws)
+    expected = B.load_batch_files(spark, lines, f"{ws}-batch/bronze", f"{ws}-batch/log", skip_committed=False)
+    assert normalize_rows(final.collect()) == normalize_rows(expected.collect())
+    committed = B.read_log(spark, f"{ws}/load_log").where("status = 'committed'").groupBy("file_name").count()
+    assert committed.where("count > 1").count() == 0
