@@ -1,16 +1,16 @@
 """Bronze to Silver: keep each sale's latest version, type it, enrich and flag it.
 
-The whole rebuild is one shuffle: a partial ``max`` over the survivor struct runs
-before the exchange (so keyless rows, which all share one group, are reduced on
-the map side), the final ``max`` after it, and every enrichment is a projection
-in the same stage.
+The whole rebuild is one shuffle: the survivor is ``row_number() == 1`` per key,
+which Spark plans as a top-1 limit per key on the map side, the exchange, and
+the final top-1, so keyless rows (which all share one group) are reduced before
+they move.  Every enrichment is a projection in the same stage.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate.config import BRONZE_COLUMNS, DEFAULT_CONFIG, SILVER_COLUMNS, QualityConfig
@@ -27,9 +27,9 @@ def keep_latest(df: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFr
     key = config.key
     order = list(config.version_order)
     rest = [c for c in df.columns if c != key and c not in order]
-    latest = F.max(X.survivor_key(order + rest)).alias("_v")
-    out = df.groupBy(key).agg(latest).select(key, "_v.*")
-    return out.select(*df.columns)
+    newest_first = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
+    ranked = df.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).select(*df.columns)
 
 
 def cast_numerics(df: DataFrame) -> DataFrame:
