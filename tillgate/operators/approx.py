@@ -81,15 +81,13 @@ def sample_rows(df: DataFrame, fraction: float, min_rows: int, seed: int, key: s
     A row's draw is a seeded hash of its key, uniform in [0, 1), so the sample
     is repeatable and independent of partitioning.  Rows whose draw is among
     the ``min_rows`` smallest are always kept; that cut-off comes from a top-k
-    of ``min_rows`` draws, merged across partitions.
+    of ``min_rows`` draws, merged across partitions, read as a scalar subquery.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)).cast("double") / float(1 << 53)
     drawn = df.withColumn("_u", draw)
-    cutoff = drawn.select("_u").orderBy("_u").limit(min_rows).agg(F.max("_u").alias("_cut"))
-    kept = drawn.crossJoin(F.broadcast(cutoff)).where(
-        (F.col("_u") < F.lit(fraction)) | (F.col("_u") <= F.col("_cut"))
-    )
-    return kept.drop("_u", "_cut")
+    cutoff = drawn.select("_u").orderBy("_u").limit(min_rows).agg(F.max("_u")).scalar()
+    kept = drawn.where((F.col("_u") < F.lit(fraction)) | (F.col("_u") <= cutoff))
+    return kept.drop("_u")
 
 
 def sampled_late_rate(silver: DataFrame, fraction: float = 0.01, min_rows: int = 10000, seed: int = 7) -> DataFrame:

@@ -87,23 +87,22 @@ def inject_replays(
     ingestion_time (10..90 whole minutes later) and source_batch (one of
     ``targets``).  By default the chosen rows are the least batch's ids ending
     in '4' and the targets are the second and third least batch names; those
-    three names come from a top-3 over the distinct batches, attached by a
-    broadcast cross join of one small row, so nothing is collected to the driver.
+    three names come from a top-3 over the distinct batches, read as a scalar
+    subquery, so nothing is collected to the driver.
     """
     least = df.select(BATCH).where(F.col(BATCH).isNotNull()).distinct().orderBy(BATCH).limit(3)
-    names = least.agg(F.sort_array(F.collect_list(BATCH)).alias("_names"))
-    base = df.crossJoin(F.broadcast(names))
-    first = F.element_at(F.col("_names"), 1)
+    names = least.agg(F.sort_array(F.collect_list(BATCH))).scalar()
+    first = F.element_at(names, 1)
     if where is None:
         where = F.col(BATCH).eqNullSafe(first) & ends_with("4")
     if targets is None:
-        later = F.slice(F.col("_names"), 2, 2)
+        later = F.slice(names, 2, 2)
         options = F.when(F.size(later) > 0, later).otherwise(F.array(first))
     else:
         options = F.array(*[F.lit(t) for t in targets])
     picked = F.element_at(options, (_draw(df, seed, 2) % F.size(options) + 1).cast("int"))
     delay = F.lit(10) + _draw(df, seed + 1, 81)
-    copies = base.where(where).select(
+    copies = df.where(where).select(
         *[c for c in BRONZE_COLUMNS if c not in ("ingestion_time", BATCH)],
         F.timestamp_add("MINUTE", delay, F.col("ingestion_time")).alias("ingestion_time"),
         picked.alias(BATCH),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillgate.config import DEFAULT_CONFIG, QualityConfig
 from tillgate.functions import exprs as X
-from tillgate.operators.monitor import _one
 
 GATE_COLUMNS = ["check", "observed", "threshold", "passed"]
 
@@ -49,9 +48,8 @@ def gate_unique_keys(silver: DataFrame, key: str = "transaction_id") -> DataFram
 def gate_reconciliation(bronze: DataFrame, silver: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Passes when Silver has exactly one row per Bronze key group."""
     groups = bronze.select(key).distinct().agg(F.count(F.lit(1)).alias("g"))
-    rows = silver.agg(F.count(F.lit(1)).alias("s"))
-    both = groups.crossJoin(_one(rows))
-    return _gate(both, "reconciliation", F.abs(F.col("s") - F.col("g")), 0.0, strict=False)
+    rows = silver.agg(F.count(F.lit(1))).scalar()
+    return _gate(groups, "reconciliation", F.abs(rows - F.col("g")), 0.0, strict=False)
 
 
 def quality_gate_summary(bronze: DataFrame, silver: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -29,12 +29,9 @@ def late_arrival_risk_model(silver: DataFrame, prior_rows: float = 50.0) -> Data
         F.count(F.lit(1)).alias("rows"), F.sum("late").alias("late_rows")
     )
     stores = cells.groupBy("store_id").agg(F.sum("rows").alias("_sr"), F.sum("late_rows").alias("_sl"))
-    overall = cells.agg(F.sum("rows").alias("_n"), F.sum("late_rows").alias("_l"))
-    p_all = F.col("_l") / F.col("_n")
+    p_all = cells.agg(F.sum("late_rows") / F.sum("rows")).scalar()
     p_store = (F.col("_sl") + prior_rows * p_all) / (F.col("_sr") + prior_rows)
-    stores = stores.crossJoin(F.broadcast(overall)).select(
-        F.col("store_id").alias("_s"), p_store.alias("store_late_probability")
-    )
+    stores = stores.select(F.col("store_id").alias("_s"), p_store.alias("store_late_probability"))
     j = cells.join(stores, cells["store_id"].eqNullSafe(stores["_s"])).select(
         "store_id", "hour_of_day", "rows", "late_rows", "store_late_probability"
     )
@@ -107,16 +104,15 @@ def late_risk_scores_for_deliveries(model: DataFrame, rows: DataFrame, config=No
 
     config = config or DEFAULT_CONFIG
     hour = F.pmod(F.floor(F.unix_micros(config.event_time) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
-    overall = model.agg((F.sum("late_rows") / F.sum("rows")).alias("_p_all"))
+    p_all = model.agg(F.sum("late_rows") / F.sum("rows")).scalar()
     stores = model.select(F.col("store_id").alias("_s"), "store_late_probability").distinct()
     cells = model.select(F.col("store_id").alias("_c"), F.col("hour_of_day").alias("_h"), "late_probability")
     scored = (
         rows.withColumn("_hour", hour)
         .join(cells, F.col("store_id").eqNullSafe(F.col("_c")) & (F.col("_hour") == F.col("_h")), "left")
         .join(stores, F.col("store_id").eqNullSafe(F.col("_s")), "left")
-        .crossJoin(F.broadcast(overall))
     )
-    p = F.coalesce("late_probability", "store_late_probability", "_p_all")
+    p = F.coalesce(F.col("late_probability"), F.col("store_late_probability"), p_all)
     late = X.lag_minutes(config.event_time, config.ingest_time) > config.late_minutes
     return (
         scored.groupBy("source_batch")

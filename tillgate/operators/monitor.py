@@ -1,8 +1,8 @@
 """Monitoring and reconciliation reports over Silver (and Bronze where they compare).
 
 Every report is a grouped aggregate with map-side partial aggregation; the only
-joins are between already-aggregated sides, and one-row totals are attached by
-a cross join with a single-row aggregate.
+joins are between already-aggregated sides, and whole-table totals are read as
+scalar subqueries.
 """
 
 from __future__ import annotations
@@ -20,10 +20,6 @@ BATCH = "source_batch"
 STORE = "store_id"
 
 
-def _one(df: DataFrame) -> DataFrame:
-    return F.broadcast(df)
-
-
 def late_rate(silver: DataFrame) -> DataFrame:
     """Share of Silver rows that arrived late; NULL flags count as not late."""
     agg = silver.agg(F.count(F.lit(1)).alias("total_rows"), X.count_when("is_late").alias("late_rows"))
@@ -53,16 +49,15 @@ def significantly_late_rate(silver: DataFrame) -> DataFrame:
 
 def invalid_by_reason(silver: DataFrame) -> DataFrame:
     """Invalid rows per reason as a share of all Silver rows; largest first."""
-    total = silver.agg(F.count(F.lit(1)).alias("_all"))
+    total = silver.agg(F.count(F.lit(1))).scalar()
     per = silver.where(~F.col("is_valid")).groupBy("invalid_reason").agg(
         F.count(F.lit(1)).alias("invalid_record_count")
     )
     return (
-        per.crossJoin(_one(total))
-        .select(
+        per.select(
             "invalid_reason",
             "invalid_record_count",
-            X.pct("invalid_record_count", "_all").alias("invalid_percentage"),
+            X.pct(F.col("invalid_record_count"), total).alias("invalid_percentage"),
         )
         .orderBy(F.desc("invalid_record_count"), "invalid_reason")
     )
@@ -71,11 +66,11 @@ def invalid_by_reason(silver: DataFrame) -> DataFrame:
 def reconcile_totals(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Row counts of both layers and the rows deduplication removed."""
     b = bronze.agg(F.count(F.lit(1)).alias("total_bronze_rows"))
-    s = silver.agg(F.count(F.lit(1)).alias("total_silver_rows"))
-    return b.crossJoin(_one(s)).select(
+    s = silver.agg(F.count(F.lit(1))).scalar()
+    return b.select(
         "total_bronze_rows",
-        "total_silver_rows",
-        (F.col("total_bronze_rows") - F.col("total_silver_rows")).alias("removed_duplicate_rows"),
+        s.alias("total_silver_rows"),
+        (F.col("total_bronze_rows") - s).alias("removed_duplicate_rows"),
     )
 
 

@@ -169,14 +169,13 @@ def late_rate_by_store_view(table: DataFrame) -> DataFrame:
 
 
 def invalid_by_reason_view(table: DataFrame) -> DataFrame:
-    total = table.agg(F.sum("rows").cast("long").alias("_all"))
+    total = table.agg(F.sum("rows").cast("long")).scalar()
     return (
         table.where(F.col("invalid_reason").isNotNull())
-        .crossJoin(F.broadcast(total))
         .select(
             "invalid_reason",
             F.col("rows").cast("long").alias("invalid_record_count"),
-            X.pct(F.col("rows").cast("long"), "_all").alias("invalid_percentage"),
+            X.pct(F.col("rows").cast("long"), total).alias("invalid_percentage"),
         )
         .orderBy(F.desc("invalid_record_count"), "invalid_reason")
     )
