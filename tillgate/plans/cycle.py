@@ -55,11 +55,11 @@ def quality_cycle(spark: SparkSession, lines: DataFrame, workspace: str) -> Data
     return spark.read.parquet(path)
 
 
-def prepare_workspace(spark: SparkSession, data_dir: str) -> str:
+def prepare_workspace(spark: SparkSession, source_dir: str) -> str:
     """A new workspace whose Bronze holds pos_transactions and whose log holds load_log."""
     ws = storage.new_workspace(spark, "cycle")
-    B.land_rows(spark, read_pos_transactions(spark, data_dir), f"{ws}/bronze", f"{ws}/load_log")
-    B.append_log(spark, read_load_log(spark, data_dir), f"{ws}/load_log")
+    B.land_rows(spark, read_pos_transactions(spark, source_dir), f"{ws}/bronze", f"{ws}/load_log")
+    B.append_log(spark, read_load_log(spark, source_dir), f"{ws}/load_log")
     return ws
 
 

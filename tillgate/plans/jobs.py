@@ -105,109 +105,134 @@ def displaced_valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Monitors over Silver ------------------------------------------------------------
 
 def late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of Silver rows that arrived late."""
     return M.late_rate(_silver(spark, data_dir))
 
 
 def late_rate_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share per store, highest first."""
     return M.late_rate_by_store(_silver(spark, data_dir))
 
 
 def significantly_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of Silver rows more than a day late."""
     return M.significantly_late_rate(_silver(spark, data_dir))
 
 
 def invalid_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid Silver rows per reason as a share of all Silver rows."""
     return M.invalid_by_reason(_silver(spark, data_dir))
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze and Silver row counts and the rows deduplication removed."""
     bronze = _bronze(spark, data_dir)
     return M.reconcile_totals(bronze, build_silver(bronze))
 
 
 def reconcile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze and Silver rows per batch, every Bronze batch kept."""
     bronze = _bronze(spark, data_dir)
     return M.reconcile_batches(bronze, build_silver(bronze))
 
 
 def reconcile_by_ingestion_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze and Silver rows per UTC ingestion day."""
     bronze = _bronze(spark, data_dir)
     return M.reconcile_by_ingestion_day(bronze, build_silver(bronze))
 
 
 def freshness_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-lag histogram of Silver in four buckets."""
     return M.freshness_distribution(_silver(spark, data_dir))
 
 
 def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid revenue and transactions per store."""
     return M.revenue_by_store(_silver(spark, data_dir))
 
 
 def late_rate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and significantly late Silver rows per source batch."""
     return M.late_rate_by_batch(_silver(spark, data_dir))
 
 
 def late_rate_by_ingestion_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trend of late Silver rows by UTC ingestion day."""
     return M.late_rate_by_ingestion_day(_silver(spark, data_dir))
 
 
 def silver_day_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows, valid rows and stores per UTC sale date."""
     return M.silver_day_partition_counts(_silver(spark, data_dir))
 
 
 def daily_revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid revenue and transactions per store and UTC sale day."""
     return M.daily_revenue_by_store(_silver(spark, data_dir))
 
 
 def freshness_distribution_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-lag histogram per store."""
     return M.freshness_distribution_by_store(_silver(spark, data_dir))
 
 
 def invalid_by_reason_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid Silver rows per store and reason, as a share of the store's rows."""
     return M.invalid_by_reason_and_store(_silver(spark, data_dir))
 
 
 def invalid_by_reason_and_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid Silver rows per batch and reason, as a share of the batch's rows."""
     return M.invalid_by_reason_and_batch(_silver(spark, data_dir))
 
 
 def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products with the highest valid revenue in each store."""
     return M.top_products_per_store(_silver(spark, data_dir))
 
 
 def store_day_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, late rows, invalid rows and valid revenue per store and sale day."""
     return M.store_day_scorecard(_silver(spark, data_dir))
 
 
 def batch_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze profile counts per batch next to what survived into Silver."""
     bronze = _bronze(spark, data_dir)
     return M.batch_health_summary(bronze, build_silver(bronze))
 
 
 def late_threshold_for_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest lateness threshold that keeps the late rate under ten percent."""
     return M.late_threshold_for_target(_silver(spark, data_dir))
 
 
 # Gates ---------------------------------------------------------------------------
 
 def gate_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-rate gate: passes under ten percent."""
     return G.gate_late_rate(_silver(spark, data_dir))
 
 
 def gate_invalid_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid-rate gate: passes under five percent."""
     return G.gate_invalid_rate(_silver(spark, data_dir))
 
 
 def gate_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique-key gate: passes when no transaction_id repeats in Silver."""
     return G.gate_unique_keys(_silver(spark, data_dir))
 
 
 def gate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciliation gate: passes when Silver has one row per Bronze key group."""
     bronze = _bronze(spark, data_dir)
     return G.gate_reconciliation(bronze, build_silver(bronze))
 
 
 def gate_rates_by_ingestion_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-rate and invalid-rate gates per UTC ingestion day."""
     return G.gate_rates_by_ingestion_day(_silver(spark, data_dir))
 
 
