@@ -174,3 +174,18 @@ def test_delivery_risk_scores_match_brute_force(spark, data_root):
     for f, e in expected.items():
         assert abs(got[f].expected_late_rows - e) < 1e-6
         assert 0 <= got[f].expected_late_rows <= got[f].data_rows
+
+
+def test_csv_files_read_back_as_bronze(spark, pos):
+    from tillgate.sources.batch_files import read_csv_batches, tag_source_batch
+
+    ws = storage.new_workspace(spark, "test-csv-read")
+    export_csv_batches(pos, f"{ws}/csv")
+    back = read_csv_batches(spark, f"{ws}/csv").drop("source_batch")
+    expected = pos.select(
+        *[F.when(F.col(c) != "", F.col(c)).alias(c) if c not in ("transaction_time", "ingestion_time") else F.col(c)
+          for c in BRONZE_COLUMNS]
+    ).drop("source_batch")
+    assert normalize_rows(back.collect()) == normalize_rows(expected.collect())
+    tagged = tag_source_batch(spark.read.text(f"{ws}/csv"))
+    assert tagged.where(~F.col("source_batch").endswith(".csv")).count() == 0

@@ -27,7 +27,7 @@ def test_rebuild_is_one_shuffle_and_all_jvm(spark, sf001):
 
 def test_day_range_reads_only_its_partitions(spark, sf001):
     ws = storage.new_workspace(spark, "test-scan")
-    B.land_rows(spark, read_pos_transactions(spark, sf001), f"{ws}/bronze", f"{ws}/log")
+    B.append_bronze(spark, read_pos_transactions(spark, sf001), f"{ws}/bronze", f"{ws}/log")
     df = B.read_bronze(spark, f"{ws}/bronze", f"{ws}/log", "2024-03-10", "2024-03-16")
     scan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in scan and "ingestion_date" in scan

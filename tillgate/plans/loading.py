@@ -46,7 +46,7 @@ def scan_bronze_day_range(
     """Lands pos_transactions in a day-partitioned Bronze and reads only start..end."""
     ws = storage.new_workspace(spark, "scan")
     location, log = f"{ws}/bronze", f"{ws}/load_log"
-    B.land_rows(spark, read_pos_transactions(spark, data_dir), location, log)
+    B.append_bronze(spark, read_pos_transactions(spark, data_dir), location, log)
     return B.read_bronze(spark, location, log, start, end)
 
 
