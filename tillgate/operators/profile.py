@@ -269,14 +269,16 @@ def out_of_order_by_store(
     """
     ev, ing = config.event_time, config.ingest_time
     bucket_us = bucket_minutes * X.MICROS_PER_MINUTE
-    usable = F.col(STORE).isNotNull() & F.col(ev).isNotNull() & F.col(ing).isNotNull()
-    rows = (
-        bronze.where(usable)
+    # One pre-aggregate feeds every branch below, so Bronze is scanned and shuffled once.
+    groups = (
+        bronze.where(F.col(STORE).isNotNull())
         .select(STORE, F.unix_micros(ing).alias("ing_us"), F.unix_micros(ev).alias("ev_us"))
         .withColumn("bucket", F.floor(F.col("ing_us") / F.lit(bucket_us)))
         .groupBy(STORE, "bucket", "ing_us", "ev_us")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    totals = groups.groupBy(STORE).agg(F.sum("n").alias("total_rows"))
+    rows = groups.where(F.col("ing_us").isNotNull() & F.col("ev_us").isNotNull())
     within = Window.partitionBy(STORE, "bucket").orderBy("ing_us").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("prev_in_bucket", F.max("ev_us").over(within))
     buckets = rows.groupBy(STORE, "bucket").agg(F.max("ev_us").alias("bucket_max"))
@@ -286,9 +288,10 @@ def out_of_order_by_store(
         "ooo", F.col("ev_us") < F.greatest("prev_in_bucket", "prev_buckets")
     )
     ooo = flagged.groupBy(STORE).agg(F.sum(F.when(F.col("ooo"), F.col("n")).otherwise(0)).alias("out_of_order_rows"))
-    totals = bronze.where(F.col(STORE).isNotNull()).groupBy(STORE).agg(F.count(F.lit(1)).alias("total_rows"))
     out = totals.join(ooo, STORE, "left").select(
-        STORE, "total_rows", F.coalesce("out_of_order_rows", F.lit(0)).cast("long").alias("out_of_order_rows")
+        STORE,
+        F.col("total_rows").cast("long").alias("total_rows"),
+        F.coalesce("out_of_order_rows", F.lit(0)).cast("long").alias("out_of_order_rows"),
     )
     return out.withColumn("out_of_order_pct", X.pct("out_of_order_rows", "total_rows")).orderBy(
         F.desc("out_of_order_rows"), STORE
