@@ -133,7 +133,7 @@ def test_upsert_counts_laws(bronze, silver):
 @pytest.mark.parametrize(
     "text,value",
     [("3", 3), (" 3 ", 3), ("+3", 3), ("3.0", None), ("2.5", None), ("1e2", None), ("0x1F", None),
-     ("1_000", None), ("", None), ("9223372036854775808", None)],
+     ("1_000", None), ("", None), ("9223372036854775808", None), ("3\n", None)],
 )
 def test_quantity_parsing(spark, text, value):
     assert spark.range(1).select(X.parse_quantity(F.lit(text))).first()[0] == value
@@ -142,7 +142,7 @@ def test_quantity_parsing(spark, text, value):
 @pytest.mark.parametrize(
     "text,value",
     [("2.5", 2.5), ("1e2", 100.0), ("-1.00", -1.0), ("N/A", None), ("", None), ("NaN", None), ("inf", None),
-     ("1.5d", None), ("1.5f", None), ("1_000", None), ("$12.50", None), ("12,50", None)],
+     ("1.5d", None), ("1.5f", None), ("1_000", None), ("$12.50", None), ("12,50", None), ("1.5\n", None)],
 )
 def test_price_parsing(spark, text, value):
     assert spark.range(1).select(X.parse_price(F.lit(text))).first()[0] == value

@@ -27,12 +27,14 @@ from tillgate.config import (
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 
+# Patterns anchor with \z, the true end of the text ($ would also match before a
+# final line break).
 # Blank: NULL or made only of Unicode white space (space, tab, no-break space, ...).
-_BLANK = r"(?U)^\s*$"
+_BLANK = r"(?U)^\s*\z"
 # Quantity: an optionally signed run of ASCII digits with optional edge spaces.
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Price: a finite decimal or exponent number with optional edge spaces.
-_DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+_DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def _col(c) -> Column:
