@@ -97,3 +97,18 @@ def test_store_merge_equals_rebuild_and_keeps_untouched_days(spark, sf001):
     assert stamps[False] == t0 and stamps[True] == t1
     carried = [d for d in before if after.get(d) == before[d]]
     assert carried, "days the batch does not touch keep their earlier files"
+
+
+def test_silver_date_range_and_unreferenced_versions(spark, sf001):
+    from tillgate.sources import silver_store as S
+
+    ws = storage.new_workspace(spark, "test-silver-range")
+    loc = f"{ws}/silver"
+    silver = build_silver(read_pos_transactions(spark, sf001))
+    S.replace_silver(spark, silver, loc)
+    S.replace_silver(spark, silver, loc)
+    S.replace_silver(spark, silver, loc)
+    week = S.read_silver(spark, loc, start="2024-03-10", end="2024-03-16")
+    expected = silver.where(F.to_date("transaction_time").between("2024-03-10", "2024-03-16"))
+    assert week.count() == expected.count() > 0
+    assert S.unreferenced_versions(spark, loc, keep_manifests=2) == [S.version_path(loc, 1)]

@@ -105,12 +105,27 @@ def replace_silver(spark: SparkSession, silver: DataFrame, location: str) -> int
 
 
 def read_silver(
-    spark: SparkSession, location: str, version: int | None = None, days: list[str] | None = None
+    spark: SparkSession,
+    location: str,
+    version: int | None = None,
+    days: list[str] | None = None,
+    start=None,
+    end=None,
 ) -> DataFrame:
-    """Silver at ``version`` (default: the newest), optionally only some day folders."""
+    """Silver at ``version`` (default: the newest).
+
+    ``days`` (folder names) or an inclusive ``start``..``end`` range of sale
+    dates limit the read to those day folders, so nothing else is listed or
+    scanned.  Rows without a sale time are only read when no range is given.
+    """
     manifest = _manifest(spark, location, version)
     if days is not None:
         manifest = {d: v for d, v in manifest.items() if d in set(days)}
+    if start is not None or end is not None:
+        lo, hi = str(start) if start is not None else "0000-00-00", str(end) if end is not None else "9999-99-99"
+        manifest = {
+            d: v for d, v in manifest.items() if d != _DAY + _NULL_DAY and lo <= d[len(_DAY):] <= hi
+        }
     paths = [f"{version_path(location, v)}/{d}" for d, v in sorted(manifest.items())]
     if not paths:
         return spark.createDataFrame([], SILVER_SCHEMA)
@@ -164,6 +179,21 @@ def merge_into_store(
     return version
 
 
+def unreferenced_versions(spark: SparkSession, location: str, keep_manifests: int = 2) -> list[str]:
+    """Data folders that none of the newest ``keep_manifests`` manifests reads.
+
+    Readers that started before the newest manifests may still use older
+    folders, so keep enough manifests to cover the longest read.  The folders
+    listed can then be removed by whoever runs the storage.
+    """
+    found = versions(spark, location)
+    referenced = set()
+    for version in found[-keep_manifests:]:
+        referenced |= set(_manifest(spark, location, version).values())
+    data = [n for n in storage.list_dirs(spark, f"{location.rstrip('/')}/data") if n.startswith(_V)]
+    return [f"{location.rstrip('/')}/data/{n}" for n in data if int(n[len(_V):]) not in referenced]
+
+
 def write_report(report: DataFrame, location: str, name: str) -> str:
     """Stores a report as a small Parquet table under ``location/name``."""
     path = f"{location.rstrip('/')}/{name}"
