@@ -33,32 +33,39 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_rate_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share per store, kept current as Silver survivors change."""
     return S.stream_report(spark, _rows(spark, data_dir), storage.new_workspace(spark, "stream-late"), "late_rate_by_store")
 
 
 def stream_invalid_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid rows per reason, kept current as Silver survivors change."""
     return S.stream_report(spark, _rows(spark, data_dir), storage.new_workspace(spark, "stream-invalid"), "invalid_by_reason")
 
 
 def stream_revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid revenue per store, withdrawing replaced and newly invalid rows."""
     return S.stream_report(spark, _rows(spark, data_dir), storage.new_workspace(spark, "stream-revenue"), "revenue_by_store")
 
 
 def stream_freshness_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-lag histogram of the current Silver rows."""
     return S.stream_report(
         spark, _rows(spark, data_dir), storage.new_workspace(spark, "stream-fresh"), "freshness_distribution"
     )
 
 
 def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids delivered more than once and their batches, as Bronze grows."""
     return S.duplicate_key_counts(spark, _rows(spark, data_dir), storage.new_workspace(spark, "stream-dups"))
 
 
 def stream_hourly_store_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and late rows per store and event hour, with no lateness cutoff."""
     return S.hourly_store_volume(spark, _rows(spark, data_dir), storage.new_workspace(spark, "stream-hourly"))
 
 
 def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-batch quality counts, revised as repeated ids arrive."""
     return S.batch_quality_counts(spark, _rows(spark, data_dir), storage.new_workspace(spark, "stream-batches"))
 
 
