@@ -83,6 +83,10 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark):
     assert 1 <= len(rewritten) <= 2
     rows = {r.k: r.v for r in table.read().collect()}
     assert len(rows) == 502 and rows["key7"] == 70 and rows["new"] == 1 and rows[None] == -1
+    table.upsert(spark.createDataFrame([("key7", 71)], schema), 2)
+    stale = table.unreferenced(keep_manifests=1)
+    assert stale and all("/epoch=0/" in p or "/epoch=1/" in p for p in stale)
+    assert not any(p.endswith(f"bucket={b}") and f"/epoch={e}/" in p for b, e in table._manifest()[1].items() for p in stale)
 
 
 def test_file_landing_restart_appends_each_file_once(spark, data_root):

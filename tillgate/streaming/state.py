@@ -38,6 +38,12 @@ class EpochTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.location}/{_PREFIX}{found[-1]}")
 
+    def unreferenced(self, keep: int = 2) -> list[str]:
+        """Epoch folders older than the newest ``keep`` committed ones."""
+        found = self._committed()
+        stale = found[:-keep] if keep > 0 else found
+        return [f"{self.location}/{_PREFIX}{e}" for e in stale]
+
     def write(self, df: DataFrame, epoch: int) -> None:
         typed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         typed.write.mode("overwrite").parquet(f"{self.location}/{_PREFIX}{epoch}")
@@ -99,6 +105,25 @@ class BucketedTable:
             return max(16, int(self.spark.conf.get("spark.sql.shuffle.partitions"))), {}
         return rows[0].buckets, {r.bucket: r.epoch for r in rows}
 
+    def unreferenced(self, keep_manifests: int = 2) -> list[str]:
+        """Bucket folders that none of the newest ``keep_manifests`` manifests reads."""
+        manifests = storage.list_dirs(self.spark, f"{self.location}/manifest")
+        epochs = sorted(int(n[len(_PREFIX):]) for n in manifests if n.startswith(_PREFIX))
+        referenced = set()
+        for e in epochs[-keep_manifests:]:
+            _, manifest = self._manifest(before=e + 1)
+            referenced |= {(b, v) for b, v in manifest.items()}
+        stale = []
+        for name in storage.list_dirs(self.spark, self.location):
+            if not name.startswith(_PREFIX):
+                continue
+            epoch = int(name[len(_PREFIX):])
+            for bucket_dir in storage.list_dirs(self.spark, f"{self.location}/{name}"):
+                b = int(bucket_dir.split("=", 1)[1])
+                if (b, epoch) not in referenced:
+                    stale.append(f"{self.location}/{name}/{bucket_dir}")
+        return stale
+
     def bucket_of(self, buckets: int):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
 
