@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -119,3 +120,18 @@ def test_file_landing_restart_appends_each_file_once(spark, data_root):
     assert normalize_rows(final.collect()) == normalize_rows(expected.collect())
     committed = B.read_log(spark, f"{ws}/load_log").where("status = 'committed'").groupBy("file_name").count()
     assert committed.where("count > 1").count() == 0
+
+
+def test_csv_landing_folder_stream(spark, data_root):
+    from tillgate.sources.csv_export import export_csv_batches
+
+    pos = read_pos_transactions(spark, os.path.join(data_root, "sf0.001"))
+    ws = storage.new_workspace(spark, "test-csv-landing")
+    export_csv_batches(pos, f"{ws}/export")
+    landing = f"{ws}/landing"
+    os.makedirs(landing)
+    for i, path in enumerate(sorted(glob.glob(f"{ws}/export/*/*.csv"))):
+        os.link(path, os.path.join(landing, f"delivery_{i:03d}.csv"))
+    bronze = S.land_files_stream(spark, S.csv_file_stream(spark, landing, files_per_trigger=2), f"{ws}/stream")
+    assert bronze.count() == pos.count()
+    assert bronze.select("source_batch").distinct().count() == len(os.listdir(landing))

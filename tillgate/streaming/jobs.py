@@ -291,6 +291,20 @@ def batch_quality_counts(spark: SparkSession, rows: DataFrame, workspace: str, c
 
 # Landing delivered files -------------------------------------------------------------------
 
+def csv_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered CSV files arriving in ``landing_dir``, as (file_name, line_number, line) rows.
+
+    Each file is read whole as one record, so a micro-batch always holds
+    whole files and its lines keep their numbers.
+    """
+    reader = spark.readStream
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.text(landing_dir, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line")
+
+
 def land_files_stream(spark: SparkSession, lines: DataFrame, workspace: str) -> DataFrame:
     """Appends each arriving accepted file to Bronze once; rejected files are recorded.
 
