@@ -285,22 +285,19 @@ def late_threshold_for_target(silver: DataFrame, target_pct: float = 10.0) -> Da
 def displaced_valid_versions(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keys whose Silver survivor is invalid although another delivered version is valid.
 
-    Valid Bronze versions are first collapsed to distinct rows with a count, then
-    joined by key to the invalid survivors only.
+    Valid Bronze rows are joined by key to the invalid survivors only (one row
+    per key, already partitioned by key from the survivor pick), then compared
+    column by column.  Keyless rows, the likely hot group, never take part.
     """
     bronze = bronze.select(*BRONZE_COLUMNS)
-    latest = keep_latest(bronze, config)
     survivors = (
-        latest.withColumn("survivor_reason", row_reason(config))
+        keep_latest(bronze, config)
+        .withColumn("survivor_reason", row_reason(config))
         .where(F.col("survivor_reason").isNotNull() & ~X.is_blank(KEY))
         .select(*[F.col(c).alias(f"_s_{c}") for c in BRONZE_COLUMNS], "survivor_reason")
     )
-    versions = (
-        bronze.where(~X.is_blank(KEY) & row_reason(config).isNull())
-        .groupBy(*BRONZE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    j = versions.join(survivors, versions[KEY] == survivors[f"_s_{KEY}"], "inner")
+    valid = bronze.where(~X.is_blank(KEY) & row_reason(config).isNull())
+    j = valid.join(survivors, valid[KEY] == survivors[f"_s_{KEY}"], "inner")
     same = None
     for c in BRONZE_COLUMNS:
         eq = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
@@ -308,6 +305,6 @@ def displaced_valid_versions(bronze: DataFrame, config: QualityConfig = DEFAULT_
     return (
         j.where(~same)
         .groupBy(KEY, "survivor_reason")
-        .agg(F.sum("n").alias("valid_versions"), F.max(config.ingest_time).alias("last_valid_ingestion_time"))
+        .agg(F.count(F.lit(1)).alias("valid_versions"), F.max(config.ingest_time).alias("last_valid_ingestion_time"))
         .orderBy(KEY)
     )
