@@ -48,16 +48,20 @@ def significantly_late_rate(silver: DataFrame) -> DataFrame:
 
 
 def invalid_by_reason(silver: DataFrame) -> DataFrame:
-    """Invalid rows per reason as a share of all Silver rows; largest first."""
-    total = silver.agg(F.count(F.lit(1))).scalar()
-    per = silver.where(~F.col("is_valid")).groupBy("invalid_reason").agg(
-        F.count(F.lit(1)).alias("invalid_record_count")
-    )
+    """Invalid rows per reason as a share of all Silver rows; largest first.
+
+    One pass: every row is counted under its reason (valid rows under NULL),
+    and the total is summed over those few groups, one per validation rule.
+    """
+    per = silver.groupBy("invalid_reason").agg(F.count(F.lit(1)).alias("invalid_record_count"))
+    total = F.sum("invalid_record_count").over(Window.partitionBy())
     return (
-        per.select(
+        per.withColumn("_all", total)
+        .where(F.col("invalid_reason").isNotNull())
+        .select(
             "invalid_reason",
             "invalid_record_count",
-            X.pct(F.col("invalid_record_count"), total).alias("invalid_percentage"),
+            X.pct("invalid_record_count", "_all").alias("invalid_percentage"),
         )
         .orderBy(F.desc("invalid_record_count"), "invalid_reason")
     )
