@@ -6,7 +6,7 @@ quantile sketches), so fitting scales like any other report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions import exprs as X
@@ -28,13 +28,11 @@ def late_arrival_risk_model(silver: DataFrame, prior_rows: float = 50.0) -> Data
     cells = known.groupBy("store_id", "hour_of_day").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("late").alias("late_rows")
     )
-    stores = cells.groupBy("store_id").agg(F.sum("rows").alias("_sr"), F.sum("late_rows").alias("_sl"))
     p_all = cells.agg(F.sum("late_rows") / F.sum("rows")).scalar()
-    p_store = (F.col("_sl") + prior_rows * p_all) / (F.col("_sr") + prior_rows)
-    stores = stores.select(F.col("store_id").alias("_s"), p_store.alias("store_late_probability"))
-    j = cells.join(stores, cells["store_id"].eqNullSafe(stores["_s"])).select(
-        "store_id", "hour_of_day", "rows", "late_rows", "store_late_probability"
-    )
+    # A store has at most 24 hourly cells, so its totals are a window over those.
+    store = Window.partitionBy("store_id")
+    p_store = (F.sum("late_rows").over(store) + prior_rows * p_all) / (F.sum("rows").over(store) + prior_rows)
+    j = cells.withColumn("store_late_probability", p_store)
     p_cell = (F.col("late_rows") + prior_rows * F.col("store_late_probability")) / (F.col("rows") + prior_rows)
     return j.withColumn("late_probability", p_cell).orderBy("store_id", "hour_of_day")
 
@@ -50,8 +48,10 @@ def price_anomaly_flags(
 ) -> DataFrame:
     """Bronze rows with a usable price, each compared with its product's usual price.
 
-    The usual price is the product's median and its spread the median absolute
-    deviation (both from quantile sketches).  Entry errors (a slipped decimal
+    The usual price is the product's median and its spread the interquartile
+    range scaled to a standard deviation (IQR / 1.349); all three quartiles
+    come from one quantile sketch per product, so rows are read in one pass
+    before they are scored.  Entry errors (a slipped decimal
     point, a unit price typed as a line total) land far from the median, while
     promotions move a price by a fraction of it.  So a row is flagged when it
     is more than ``max_ratio`` times above or below the median, or when its
@@ -61,20 +61,24 @@ def price_anomaly_flags(
     """
     price = X.parse_price("unit_price")
     rows = bronze.where(~X.is_blank("product_id")).withColumn("price", price).where(F.col("price") > 0)
-    medians = rows.groupBy("product_id").agg(
-        F.percentile_approx("price", 0.5, accuracy).alias("typical_price"), F.count(F.lit(1)).alias("product_rows")
+    quartiles = rows.groupBy("product_id").agg(
+        F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy).alias("_q"), F.count(F.lit(1)).alias("product_rows")
+    )
+    stats = quartiles.select(
+        "product_id",
+        "product_rows",
+        F.col("_q")[1].alias("typical_price"),
+        ((F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349)).alias("_scale"),
     )
-    dev = rows.join(medians, "product_id").withColumn("_dev", F.abs(F.col("price") - F.col("typical_price")))
-    spread = dev.groupBy("product_id").agg(F.percentile_approx("_dev", 0.5, accuracy).alias("_mad"))
-    scored = dev.join(spread, "product_id")
-    scale = F.col("_mad") * F.lit(1.4826)
-    z = F.when(scale > 0, F.col("_dev") / scale)
+    scored = rows.join(stats, "product_id")
+    scale = F.col("_scale")
+    z = F.when(scale > 0, F.abs(F.col("price") - F.col("typical_price")) / scale)
     ratio = F.col("price") / F.col("typical_price")
 
     def off(r: float):
         return (ratio > r) | (ratio < 1.0 / r)
 
-    usual = (F.col("product_rows") >= min_rows) & (F.col("_mad") <= F.lit(max_spread) * F.col("typical_price"))
+    usual = (F.col("product_rows") >= min_rows) & (scale <= F.lit(max_spread) * F.col("typical_price"))
     flag = usual & (off(max_ratio) | (F.coalesce(z > threshold, F.lit(False)) & off(min_ratio)))
     return scored.select(
         "transaction_id",

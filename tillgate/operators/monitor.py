@@ -69,13 +69,14 @@ def invalid_by_reason(silver: DataFrame) -> DataFrame:
 
 def reconcile_totals(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Row counts of both layers and the rows deduplication removed."""
-    b = bronze.agg(F.count(F.lit(1)).alias("total_bronze_rows"))
-    s = silver.agg(F.count(F.lit(1))).scalar()
-    return b.select(
-        "total_bronze_rows",
-        s.alias("total_silver_rows"),
-        (F.col("total_bronze_rows") - s).alias("removed_duplicate_rows"),
+    marks = bronze.select(F.lit(1).alias("_b"), F.lit(0).alias("_s")).unionByName(
+        silver.select(F.lit(0).alias("_b"), F.lit(1).alias("_s"))
     )
+    counts = marks.agg(
+        F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("total_bronze_rows"),
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("long").alias("total_silver_rows"),
+    )
+    return counts.withColumn("removed_duplicate_rows", F.col("total_bronze_rows") - F.col("total_silver_rows"))
 
 
 def _reconcile(bronze_counts: DataFrame, silver_counts: DataFrame, by: str) -> DataFrame:
