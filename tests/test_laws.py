@@ -189,3 +189,10 @@ def test_csv_files_read_back_as_bronze(spark, pos):
     assert normalize_rows(back.collect()) == normalize_rows(expected.collect())
     tagged = tag_source_batch(spark.read.text(f"{ws}/csv"))
     assert tagged.where(~F.col("source_batch").endswith(".csv")).count() == 0
+
+
+def test_replays_spread_over_every_target(spark, pos):
+    targets = ["t1", "t2", "t3"]
+    out = FL.inject_replays(pos, where=FL.ends_with("4"), targets=targets)
+    used = {r.source_batch for r in out.where(F.col("source_batch").isin(targets)).select("source_batch").distinct().collect()}
+    assert used == set(targets)

@@ -87,20 +87,20 @@ def inject_replays(
     ingestion_time (10..90 whole minutes later) and source_batch (one of
     ``targets``).  By default the chosen rows are the least batch's ids ending
     in '4' and the targets are the second and third least batch names; those
-    three names come from a top-3 over the distinct batches, read as a scalar
-    subquery, so nothing is collected to the driver.
+    three names (metadata, not data) come from a top-3 over the distinct
+    batches.
     """
     least = df.select(BATCH).where(F.col(BATCH).isNotNull()).distinct().orderBy(BATCH).limit(3)
-    names = least.agg(F.sort_array(F.collect_list(BATCH))).scalar()
-    first = F.element_at(names, 1)
+    names = [r[0] for r in least.collect()]
     if where is None:
-        where = F.col(BATCH).eqNullSafe(first) & ends_with("4")
+        where = (F.col(BATCH) == F.lit(names[0]) if names else F.lit(False)) & ends_with("4")
     if targets is None:
-        later = F.slice(names, 2, 2)
-        options = F.when(F.size(later) > 0, later).otherwise(F.array(first))
-    else:
+        targets = names[1:] or names[:1]
+    if targets:
         options = F.array(*[F.lit(t) for t in targets])
-    picked = F.element_at(options, (_draw(df, seed, 2) % F.size(options) + 1).cast("int"))
+        picked = F.element_at(options, (_draw(df, seed, len(targets)) + 1).cast("int"))
+    else:
+        picked = F.col(BATCH)
     delay = F.lit(10) + _draw(df, seed + 1, 81)
     copies = df.where(where).select(
         *[c for c in BRONZE_COLUMNS if c not in ("ingestion_time", BATCH)],

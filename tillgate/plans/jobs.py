@@ -315,7 +315,12 @@ def late_risk_scores_for_deliveries(spark: SparkSession, data_dir: str) -> DataF
     from tillgate.sources.batch_files import accepted_rows
     from tillgate.sources.tables import read_batch_lines
 
-    model = ML.late_arrival_risk_model(_silver(spark, data_dir))
+    from tillgate.sources import storage
+
+    # The trained model is stored once and scored from the stored table.
+    path = f"{storage.new_workspace(spark, 'risk-model')}/model"
+    ML.late_arrival_risk_model(_silver(spark, data_dir)).write.parquet(path)
+    model = spark.read.parquet(path)
     return ML.late_risk_scores_for_deliveries(model, accepted_rows(read_batch_lines(spark, data_dir)))
 
 
