@@ -65,3 +65,28 @@ def test_silver_laws(spark, rows, seed):
     valid = sum(r.valid_transaction_count for r in M.revenue_by_store(silver).collect())
     assert invalid + valid == total
     assert set(silver.columns) == set(SILVER_COLUMNS)
+
+
+# Made-up field text mixing the characters CSV quoting has to handle.
+field_text = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('ab ,"\t1') + [" "]), max_size=8),
+)
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(field_text, field_text, field_text), min_size=1, max_size=15))
+def test_csv_line_round_trip(spark, values):
+    from tillgate.sources.batch_files import parse_data_lines
+    from tillgate.sources.csv_export import csv_line
+
+    rows = [(a, b, "P1", c, "1.00", T0, T0, "f.csv") for a, b, c in values]
+    df = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    lines = df.select(
+        F.lit("f.csv").alias("file_name"),
+        (F.monotonically_increasing_id() + 2).alias("line_number"),
+        csv_line(df).alias("line"),
+    )
+    back = parse_data_lines(lines).select("transaction_id", "store_id", "quantity").collect()
+    expected = [tuple(None if v == "" else v for v in (a, b, c)) for a, b, c in values]
+    assert sorted(map(tuple, back), key=str) == sorted(expected, key=str)
