@@ -132,7 +132,7 @@ class SilverUpsert:
         changed = j.where(F.col("_o_present").isNull() | ~same).cache()
         added = changed.select(*BRONZE_COLUMNS)
         removed = changed.where(F.col("_o_present")).select(*[F.col(f"_o_{c}").alias(c) for c in BRONZE_COLUMNS])
-        self.state.upsert(added, epoch)
+        self.state.upsert(added, epoch, touched=hit)
         signed = enrich(added, self.config).withColumn("_sign", F.lit(1)).unionByName(
             enrich(removed, self.config).withColumn("_sign", F.lit(-1))
         )

@@ -136,12 +136,17 @@ class BucketedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def upsert(self, updates: DataFrame, epoch: int) -> None:
-        """Replaces the rows of ``updates``' keys and adds new keys, touching only their buckets."""
+    def upsert(self, updates: DataFrame, epoch: int, touched: list[int] | None = None) -> None:
+        """Replaces the rows of ``updates``' keys and adds new keys, touching only their buckets.
+
+        ``touched``, when the caller already knows it, lists buckets that hold
+        every key of ``updates`` (it may list more).
+        """
         buckets, manifest = self._manifest(before=epoch)
-        tagged = updates.withColumn("bucket", self.bucket_of(buckets))
-        # The touched bucket numbers are metadata: at most one per bucket.
-        touched = sorted(r.bucket for r in tagged.select("bucket").distinct().collect())
+        if touched is None:
+            tagged = updates.withColumn("bucket", self.bucket_of(buckets))
+            # The touched bucket numbers are metadata: at most one per bucket.
+            touched = sorted(r.bucket for r in tagged.select("bucket").distinct().collect())
         if touched:
             prev = self.read(before=epoch, only=touched)
             merged = upsert(prev, updates.select(*prev.columns), self.keys)
