@@ -262,36 +262,40 @@ def out_of_order_by_store(
     """Per store, rows that landed after a row with a later sale time was already ingested.
 
     A row is out of order when the greatest event time among the store's rows
-    with a strictly smaller ingestion time exceeds its own.  That running maximum
-    is computed in two levels so that one busy store is not a single task: per
-    (store, ingestion time-bucket) a running maximum inside the bucket, plus a
-    prefix maximum over earlier buckets of the store.
+    with a strictly smaller ingestion time exceeds its own.  That running
+    maximum depends only on ingestion times, so it is computed over one row
+    per (store, ingestion time), in two levels so one busy store is not a
+    single task: a running maximum inside each ingestion time-bucket, plus a
+    prefix maximum over the store's earlier buckets.  Row groups then meet it
+    in a join, which adaptive execution can split when a store is hot.
     """
     ev, ing = config.event_time, config.ingest_time
     bucket_us = bucket_minutes * X.MICROS_PER_MINUTE
-    # One pre-aggregate feeds every branch below, so Bronze is scanned and shuffled once.
     groups = (
-        bronze.where(F.col(STORE).isNotNull())
-        .select(STORE, F.unix_micros(ing).alias("ing_us"), F.unix_micros(ev).alias("ev_us"))
-        .withColumn("bucket", F.floor(F.col("ing_us") / F.lit(bucket_us)))
-        .groupBy(STORE, "bucket", "ing_us", "ev_us")
+        bronze.where(F.col(STORE).isNotNull() & F.col(ev).isNotNull() & F.col(ing).isNotNull())
+        .groupBy(STORE, F.unix_micros(ing).alias("ing_us"), F.unix_micros(ev).alias("ev_us"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    totals = groups.groupBy(STORE).agg(F.sum("n").alias("total_rows"))
-    rows = groups.where(F.col("ing_us").isNotNull() & F.col("ev_us").isNotNull())
-    within = Window.partitionBy(STORE, "bucket").orderBy("ing_us").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("prev_in_bucket", F.max("ev_us").over(within))
-    buckets = rows.groupBy(STORE, "bucket").agg(F.max("ev_us").alias("bucket_max"))
+    arrivals = (
+        groups.groupBy(STORE, "ing_us")
+        .agg(F.max("ev_us").alias("latest_ev"))
+        .withColumn("bucket", F.floor(F.col("ing_us") / F.lit(bucket_us)))
+    )
+    within = Window.partitionBy(STORE, "bucket").orderBy("ing_us").rowsBetween(Window.unboundedPreceding, -1)
+    arrivals = arrivals.withColumn("prev_in_bucket", F.max("latest_ev").over(within))
+    buckets = arrivals.groupBy(STORE, "bucket").agg(F.max("latest_ev").alias("bucket_max"))
     earlier = Window.partitionBy(STORE).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(STORE, "bucket", F.max("bucket_max").over(earlier).alias("prev_buckets"))
-    flagged = rows.join(buckets, [STORE, "bucket"], "left").withColumn(
-        "ooo", F.col("ev_us") < F.greatest("prev_in_bucket", "prev_buckets")
+    seen = arrivals.join(buckets, [STORE, "bucket"], "left").select(
+        STORE, "ing_us", F.greatest("prev_in_bucket", "prev_buckets").alias("seen_ev")
     )
-    ooo = flagged.groupBy(STORE).agg(F.sum(F.when(F.col("ooo"), F.col("n")).otherwise(0)).alias("out_of_order_rows"))
+    flagged = groups.join(seen, [STORE, "ing_us"], "left")
+    ooo = flagged.groupBy(STORE).agg(
+        F.sum(F.when(F.col("ev_us") < F.col("seen_ev"), F.col("n")).otherwise(0)).alias("out_of_order_rows")
+    )
+    totals = bronze.where(F.col(STORE).isNotNull()).groupBy(STORE).agg(F.count(F.lit(1)).alias("total_rows"))
     out = totals.join(ooo, STORE, "left").select(
-        STORE,
-        F.col("total_rows").cast("long").alias("total_rows"),
-        F.coalesce("out_of_order_rows", F.lit(0)).cast("long").alias("out_of_order_rows"),
+        STORE, "total_rows", F.coalesce("out_of_order_rows", F.lit(0)).cast("long").alias("out_of_order_rows")
     )
     return out.withColumn("out_of_order_pct", X.pct("out_of_order_rows", "total_rows")).orderBy(
         F.desc("out_of_order_rows"), STORE
