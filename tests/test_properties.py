@@ -90,3 +90,45 @@ def test_csv_line_round_trip(spark, values):
     back = parse_data_lines(lines).select("transaction_id", "store_id", "quantity").collect()
     expected = [tuple(None if v == "" else v for v in (a, b, c)) for a, b, c in values]
     assert sorted(map(tuple, back), key=str) == sorted(expected, key=str)
+
+
+def _sort_key(v):
+    # NULL ranks lowest, then values in their natural order.
+    return (v is not None, v if v is not None else 0)
+
+
+@SETTINGS
+@given(rows=bronze_rows())
+def test_upsert_counts_match_replayed_merges(spark, rows):
+    from tillgate.operators.incremental import upsert_counts_per_batch
+
+    got = {r.source_batch: (r.step, r.rows_in, r.inserted_keys, r.replaced_keys, r.kept_keys)
+           for r in upsert_counts_per_batch(spark.createDataFrame(rows, BRONZE_SCHEMA)).collect()}
+    order = [6, 7, 5, 1, 2, 3, 4]  # ingestion_time, source_batch, transaction_time, store, product, quantity, price
+
+    def rank(row):
+        return tuple(_sort_key(row[i]) for i in order)
+
+    batches = {}
+    for row in rows:
+        batches.setdefault(row[7], []).append(row)
+    firsts = {b: min((r[6] for r in rs if r[6] is not None), default=None) for b, rs in batches.items()}
+    sequence = sorted(batches, key=lambda b: (b is None, firsts[b] is None, firsts[b] or T0, b or ""))
+    survivors, expected = {}, {}
+    for step, b in enumerate(sequence, start=1):
+        best = {}
+        for row in batches[b]:
+            if row[0] not in best or rank(row) > rank(best[row[0]]):
+                best[row[0]] = row
+        ins = rep = kept = 0
+        for key, row in best.items():
+            if key not in survivors:
+                ins += 1
+                survivors[key] = row
+            elif rank(row) > rank(survivors[key]):
+                rep += 1
+                survivors[key] = row
+            else:
+                kept += 1
+        expected[b] = (step, len(batches[b]), ins, rep, kept)
+    assert got == expected
