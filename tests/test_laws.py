@@ -196,3 +196,25 @@ def test_replays_spread_over_every_target(spark, pos):
     out = FL.inject_replays(pos, where=FL.ends_with("4"), targets=targets)
     used = {r.source_batch for r in out.where(F.col("source_batch").isin(targets)).select("source_batch").distinct().collect()}
     assert used == set(targets)
+
+
+def test_top_products_within_bounds(spark, pos):
+    exact = {
+        r.product_id: r.n
+        for r in pos.where(~X.is_blank("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    total = sum(exact.values())
+    listed = {r.product_id: r.approx_rows for r in A.approx_top_products(pos).collect()}
+    assert len(listed) <= 10
+    for product, approx in listed.items():
+        assert abs(approx - exact[product]) <= 0.001 * total
+    tenth = sorted(exact.values(), reverse=True)[9]
+    must = {p for p, n in exact.items() if n > tenth + 0.002 * total}
+    assert must <= set(listed)
+
+
+def test_distinct_products_within_bounds(spark, pos):
+    product = F.when(~X.is_blank("product_id"), F.col("product_id"))
+    exact = {r.store_id: r.n for r in pos.groupBy("store_id").agg(F.count_distinct(product).alias("n")).collect()}
+    for r in A.approx_distinct_products_by_store(pos).collect():
+        assert abs(r.approx_distinct_products - exact[r.store_id]) <= 0.05 * exact[r.store_id]
