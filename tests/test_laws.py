@@ -218,3 +218,12 @@ def test_distinct_products_within_bounds(spark, pos):
     exact = {r.store_id: r.n for r in pos.groupBy("store_id").agg(F.count_distinct(product).alias("n")).collect()}
     for r in A.approx_distinct_products_by_store(pos).collect():
         assert abs(r.approx_distinct_products - exact[r.store_id]) <= 0.05 * exact[r.store_id]
+
+
+def test_anomaly_summary_adds_up(spark, pos):
+    flags = ML.price_anomaly_flags(pos).cache()
+    summary = ML.price_anomaly_summary_by_product(flags)
+    totals = summary.agg(F.sum("scored_rows"), F.sum("flagged_rows")).first()
+    assert totals[0] == flags.count()
+    assert totals[1] == flags.where("is_price_anomaly").count()
+    flags.unpersist()
