@@ -5,9 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.llm import line_dedup, mixing, packing, quality, simhash
+from tillgate.llm import (
+    language,
+    line_dedup,
+    minhash,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    substrings,
+    token_files,
+)
 from tillgate.llm.tables import read_documents
 from tillgate.llm.tokens import tokenizer_file
+from tillgate.sources.storage import new_workspace
 from tillgate.sources.tables import read_table
 
 
@@ -40,3 +52,37 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document, learned from the two thirds that are not held out."""
+    documents = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.learn_languages(documents.where(~held_out))
+    found = language.identify_languages(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "fits")
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and checksum of each document's token ids, read back from compressed files."""
+    path = new_workspace(spark, "token-files")
+    token_files.write_token_files(read_documents(spark, data_dir), path, tokenizer_file())
+    documents = token_files.read_token_files(spark, path)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MinHash fingerprint of each document and how it fares under a known edit."""
+    return minhash.compare_with_edits(read_documents(spark, data_dir))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without its repeated 400-byte strings."""
+    cleaned = substrings.remove_repeated_strings(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
