@@ -25,7 +25,10 @@ from tillgate.config import (
 )
 
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
+# Amounts below this are summed exactly; larger ones, which no till produces, as doubles.
+EXACT_AMOUNT = 1e15
 
 # Patterns anchor with \z, the true end of the text ($ would also match before a
 # final line break).
@@ -72,9 +75,18 @@ def lag_minutes(event, ingest) -> Column:
 
 def utc_date(ts) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
-    )
+    return F.date_from_unix_date(floor_div(F.unix_micros(_col(ts)), MICROS_PER_DAY).cast("int"))
+
+
+def floor_div(micros, unit: int) -> Column:
+    """Whole ``unit``s in a count of microseconds, rounded down; exact for every timestamp."""
+    micros = _col(micros)
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
+
+
+def utc_hour(ts) -> Column:
+    """The UTC hour of day of a timestamp, whatever the session time zone."""
+    return F.pmod(floor_div(F.unix_micros(_col(ts)), MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def pct(n, d) -> Column:
@@ -97,11 +109,25 @@ def rate(n, d) -> Column:
 def money_sum(c, places: int = 2) -> Column:
     """Sum of amounts rounded half up to ``places`` decimals.
 
-    Amounts are summed as decimal(38,10), so the total does not depend on the
-    order rows arrive in, or on how the data is partitioned.
+    Usual amounts are summed as decimal(38,10), so the total does not depend on the
+    order rows arrive in, or on how the data is partitioned.  Amounts too large for
+    that are added as doubles.
     """
-    total = F.sum(_col(c).try_cast("decimal(38,10)"))
-    return F.round(total, places).cast("double")
+    exact, large = money_parts(c)
+    return money_total(F.sum(exact), F.sum(large), places)
+
+
+def money_parts(c) -> tuple[Column, Column]:
+    """An amount as an exact decimal and a double, of which one is NULL."""
+    c = _col(c)
+    usual = F.abs(c) < F.lit(EXACT_AMOUNT)
+    return F.when(usual, c.try_cast("decimal(38,10)")), F.when(~usual, c)
+
+
+def money_total(exact: Column, large: Column, places: int = 2) -> Column:
+    """Sums of both money_parts as one double, rounded half up to ``places`` decimals."""
+    total = F.round(exact, places).cast("double")
+    return F.when(large.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + large)
 
 
 def count_when(cond) -> Column:

@@ -53,13 +53,28 @@ def gate_reconciliation(bronze: DataFrame, silver: DataFrame, key: str = "transa
 
 
 def quality_gate_summary(bronze: DataFrame, silver: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All four gates on the same Bronze and Silver, one row each."""
-    return (
-        gate_late_rate(silver, config.max_late_pct)
-        .unionByName(gate_invalid_rate(silver, config.max_invalid_pct))
-        .unionByName(gate_unique_keys(silver, config.key))
-        .unionByName(gate_reconciliation(bronze, silver, config.key))
+    """All four gates on the same Bronze and Silver, one row each, from one pass over Silver."""
+    per_key = silver.groupBy(config.key).agg(
+        F.count(F.lit(1)).alias("n"), X.count_when("is_late").alias("late"), X.count_when(~F.col("is_valid")).alias("bad")
     )
+    totals = per_key.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "late", "bad")],
+        X.count_when(F.col("n") > 1).alias("repeated"),
+    )
+    groups = bronze.select(config.key).distinct().agg(F.count(F.lit(1))).scalar()
+    gates = [
+        ("late_rate", X.rate("late", "n"), config.max_late_pct, True),
+        ("invalid_rate", X.rate("bad", "n"), config.max_invalid_pct, True),
+        ("unique_keys", F.col("repeated"), 0.0, False),
+        ("reconciliation", F.abs(F.col("n") - groups), 0.0, False),
+    ]
+    rows = [
+        F.struct(F.lit(name).alias("check"), seen.cast("double").alias("observed"), F.lit(float(limit)).alias("threshold"), F.lit(strict).alias("strict"))
+        for name, seen, limit, strict in gates
+    ]
+    ok = F.when(F.col("strict"), F.col("observed") < F.col("threshold")).otherwise(F.col("observed") <= F.col("threshold"))
+    passed = F.coalesce(ok, F.lit(False)).alias("passed")
+    return totals.select(F.inline(F.array(*rows))).select("check", "observed", "threshold", passed)
 
 
 def gate_rates_by_ingestion_day(silver: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:

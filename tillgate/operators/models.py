@@ -21,7 +21,7 @@ def late_arrival_risk_model(silver: DataFrame, prior_rows: float = 50.0) -> Data
     known lag are left out.
     """
     # The hour comes from epoch arithmetic, so it is the UTC hour whatever the session zone.
-    hour = F.pmod(F.floor(F.unix_micros("transaction_time") / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    hour = X.utc_hour("transaction_time")
     known = silver.where(F.col("is_late").isNotNull()).select(
         "store_id", hour.alias("hour_of_day"), F.col("is_late").cast("long").alias("late")
     )
@@ -42,7 +42,7 @@ def price_anomaly_flags(
     threshold: float = 5.0,
     min_ratio: float = 1.5,
     max_ratio: float = 3.0,
-    min_rows: int = 20,
+    prior_rows: int = 20,
     max_spread: float = 0.25,
     accuracy: int = 1000,
 ) -> DataFrame:
@@ -56,8 +56,9 @@ def price_anomaly_flags(
     promotions move a price by a fraction of it.  So a row is flagged when it
     is more than ``max_ratio`` times above or below the median, or when its
     robust z-score exceeds ``threshold`` and it is at least ``min_ratio`` times
-    off.  Only products with a usual price are judged: at least ``min_rows``
-    priced rows, with a spread of at most ``max_spread`` times the median.
+    off.  A product with few rows says little about its own spread, so it borrows
+    that of a typical product with the weight of ``prior_rows`` rows.  Only products
+    with a usual price are judged: a spread of at most ``max_spread`` times the median.
     """
     price = X.parse_price("unit_price")
     rows = bronze.where(~X.is_blank("product_id")).withColumn("price", price).where(F.col("price") > 0)
@@ -70,7 +71,10 @@ def price_anomaly_flags(
         F.col("_q")[1].alias("typical_price"),
         ((F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349)).alias("_scale"),
     )
-    scored = rows.join(stats, "product_id")
+    typical = F.percentile_approx(F.col("_scale") / F.col("typical_price"), 0.5, accuracy)
+    borrowed = F.lit(prior_rows) * F.col("typical_price") * F.coalesce(stats.agg(typical).scalar(), F.lit(0.0))
+    blended = (F.col("product_rows") * F.col("_scale") + borrowed) / (F.col("product_rows") + prior_rows)
+    scored = rows.join(stats.withColumn("_scale", blended), "product_id")
     scale = F.col("_scale")
     z = F.when(scale > 0, F.abs(F.col("price") - F.col("typical_price")) / scale)
     ratio = F.col("price") / F.col("typical_price")
@@ -78,7 +82,7 @@ def price_anomaly_flags(
     def off(r: float):
         return (ratio > r) | (ratio < 1.0 / r)
 
-    usual = (F.col("product_rows") >= min_rows) & (scale <= F.lit(max_spread) * F.col("typical_price"))
+    usual = scale <= F.lit(max_spread) * F.col("typical_price")
     flag = usual & (off(max_ratio) | (F.coalesce(z > threshold, F.lit(False)) & off(min_ratio)))
     return scored.select(
         "transaction_id",
@@ -107,7 +111,7 @@ def late_risk_scores_for_deliveries(model: DataFrame, rows: DataFrame, config=No
     from tillgate.config import DEFAULT_CONFIG
 
     config = config or DEFAULT_CONFIG
-    hour = F.pmod(F.floor(F.unix_micros(config.event_time) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    hour = X.utc_hour(config.event_time)
     p_all = model.agg(F.sum("late_rows") / F.sum("rows")).scalar()
     stores = model.select(F.col("store_id").alias("_s"), "store_late_probability").distinct()
     cells = model.select(F.col("store_id").alias("_c"), F.col("hour_of_day").alias("_h"), "late_probability")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillgate.config import BRONZE_COLUMNS, DEFAULT_CONFIG, QualityConfig
 from tillgate.functions import exprs as X
 from tillgate.operators.profile import batch_profile
-from tillgate.operators.silver import keep_latest, row_reason
+from tillgate.operators.silver import row_reason
 
 KEY = "transaction_id"
 BATCH = "source_batch"
@@ -290,26 +290,14 @@ def late_threshold_for_target(silver: DataFrame, target_pct: float = 10.0) -> Da
 def displaced_valid_versions(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keys whose Silver survivor is invalid although another delivered version is valid.
 
-    Valid Bronze rows are joined by key to the invalid survivors only (one row
-    per key, already partitioned by key from the survivor pick), then compared
-    column by column.  Keyless rows, the likely hot group, never take part.
+    One aggregate per key holds the survivor's reason and the valid versions, which
+    always differ from an invalid survivor.
     """
-    bronze = bronze.select(*BRONZE_COLUMNS)
-    survivors = (
-        keep_latest(bronze, config)
-        .withColumn("survivor_reason", row_reason(config))
-        .where(F.col("survivor_reason").isNotNull() & ~X.is_blank(KEY))
-        .select(*[F.col(c).alias(f"_s_{c}") for c in BRONZE_COLUMNS], "survivor_reason")
-    )
-    valid = bronze.where(~X.is_blank(KEY) & row_reason(config).isNull())
-    j = valid.join(survivors, valid[KEY] == survivors[f"_s_{KEY}"], "inner")
-    same = None
-    for c in BRONZE_COLUMNS:
-        eq = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-        same = eq if same is None else same & eq
-    return (
-        j.where(~same)
-        .groupBy(KEY, "survivor_reason")
-        .agg(F.count(F.lit(1)).alias("valid_versions"), F.max(config.ingest_time).alias("last_valid_ingestion_time"))
-        .orderBy(KEY)
+    version = F.struct(*[F.col(c) for c in config.version_order], row_reason(config).alias("reason"))
+    valid = row_reason(config).isNull()
+    per_key = bronze.where(~X.is_blank(KEY)).groupBy(KEY).agg(
+        F.max(version)["reason"].alias("survivor_reason"),
+        X.count_when(valid).alias("valid_versions"),
+        F.max(F.when(valid, F.col(config.ingest_time))).alias("last_valid_ingestion_time"),
     )
+    return per_key.where(F.col("survivor_reason").isNotNull() & (F.col("valid_versions") > 0)).orderBy(KEY)

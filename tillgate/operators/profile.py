@@ -97,8 +97,8 @@ def significantly_late_arrivals(bronze: DataFrame, minutes: int = 1440, config:
 def batch_profile(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per batch: rows, rows of repeated ids, rows with bad product/quantity/price, late rows.
 
-    Rows are first reduced to (batch, id) groups; how often an id occurs in the
-    whole table is a windowed sum over those groups, so no raw row is joined.
+    Rows are first reduced to (batch, id) groups; which ids occur more than once in
+    the whole table is counted over those groups, so no raw row is joined.
     A NULL id never counts as duplicated; '' is an id like any other.
     """
     bad_q, bad_p = _bad_numbers(config)
@@ -114,11 +114,7 @@ def batch_profile(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) ->
 
 def batch_profile_from_groups(groups: DataFrame) -> DataFrame:
     """batch_profile from (batch, id, n, bad, late) groups, one row per batch and id."""
-    key_rows = F.sum("n").over(Window.partitionBy(KEY))
-    groups = groups.withColumn(
-        "dup", F.when(F.col(KEY).isNotNull() & (key_rows > 1), F.col("n")).otherwise(F.lit(0))
-    )
-    return groups.groupBy(BATCH).agg(
+    return with_repeats(groups, BATCH).groupBy(BATCH).agg(
         F.sum("n").alias("total_rows"),
         F.sum("dup").alias("duplicate_rows"),
         F.sum("bad").alias("invalid_rows"),
@@ -126,6 +122,20 @@ def batch_profile_from_groups(groups: DataFrame) -> DataFrame:
     )
 
 
+def with_repeats(groups: DataFrame, by: str) -> DataFrame:
+    """Adds ``dup``: the rows ``n`` of a (``by``, id) group whose id occurs in two rows or more, else 0.
+
+    Repeated ids are counted first and joined back, which splits over tasks however
+    many groups an id has.  NULL ids never repeat; a hash of ``by`` spreads them.
+    """
+    repeated = groups.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("_id")).agg(F.sum("n").alias("_rows"))
+    repeated = repeated.where(F.col("_rows") > 1).select("_id", F.lit(0).cast("long").alias("_spread"))
+    spread = F.when(F.col(KEY).isNull(), F.xxhash64(by, F.lit(1))).otherwise(F.lit(0).cast("long"))
+    same = (F.coalesce(F.col(KEY), F.lit("")) == F.col("_id")) & (spread == F.col("_spread"))
+    marked = groups.join(repeated, same, "left")
+    return marked.withColumn("dup", F.when(F.col("_id").isNotNull(), F.col("n")).otherwise(F.lit(0))).drop("_id", "_spread")
+
+
 def with_batch_shares(p: DataFrame) -> DataFrame:
     """batch_profile counts with their shares of the batch's rows, ordered by batch."""
     return p.select(
@@ -161,9 +171,9 @@ def keyless_rows_by_batch(bronze: DataFrame) -> DataFrame:
 def duplicate_rows_by_store(bronze: DataFrame) -> DataFrame:
     """Per store: rows, rows whose id repeats anywhere, and exact copies of other rows."""
     groups = bronze.groupBy(STORE, KEY).agg(F.count(F.lit(1)).alias("n"))
-    key_rows = F.sum("n").over(Window.partitionBy(KEY))
-    groups = groups.withColumn("_dup", F.when(F.col(KEY).isNotNull() & (key_rows > 1), F.col("n")).otherwise(0))
-    dup = groups.groupBy(STORE).agg(F.sum("n").alias("total_rows"), F.sum("_dup").alias("duplicate_rows"))
+    dup = with_repeats(groups, STORE).groupBy(STORE).agg(
+        F.sum("n").alias("total_rows"), F.sum("dup").alias("duplicate_rows")
+    )
     copies = (
         bronze.groupBy(*BRONZE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n"))
@@ -193,8 +203,8 @@ def redeliveries(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> D
     ing = config.ingest_time
     groups = bronze.where(~X.is_blank(KEY)).groupBy(KEY, BATCH, ing).agg(F.count(F.lit(1)).alias("n"))
     order = F.struct(F.col(ing).isNull(), F.col(ing), F.col(BATCH).isNull(), F.col(BATCH))
-    first = F.min(order).over(Window.partitionBy(KEY))
-    groups = groups.withColumn("_first", first)
+    # Joined back rather than windowed: a placeholder id has a group for every delivery.
+    groups = groups.join(groups.groupBy(KEY).agg(F.min(order).alias("_first")), KEY)
     is_first = F.col(ing).eqNullSafe(F.col("_first").getField(ing)) & F.col(BATCH).eqNullSafe(
         F.col("_first").getField(BATCH)
     )
@@ -219,10 +229,6 @@ def replay_batch_pairs(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG
     )
 
 
-# Delay buckets of a redelivery, in whole minutes after the first delivery.
-REPLAY_DELAY_BUCKETS = [("0 mins", 0), ("1-90 mins", 90), ("91-1440 mins", 1440)]
-
-
 def replay_delay_distribution(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Redelivered rows bucketed by minutes after the id's first delivery."""
     r = redeliveries(bronze, config)
@@ -279,7 +285,7 @@ def out_of_order_by_store(
     arrivals = (
         groups.groupBy(STORE, "ing_us")
         .agg(F.max("ev_us").alias("latest_ev"))
-        .withColumn("bucket", F.floor(F.col("ing_us") / F.lit(bucket_us)))
+        .withColumn("bucket", X.floor_div("ing_us", bucket_us))
     )
     within = Window.partitionBy(STORE, "bucket").orderBy("ing_us").rowsBetween(Window.unboundedPreceding, -1)
     arrivals = arrivals.withColumn("prev_in_bucket", F.max("latest_ev").over(within))

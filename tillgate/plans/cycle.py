@@ -58,8 +58,9 @@ def quality_cycle(spark: SparkSession, lines: DataFrame, workspace: str) -> Data
 def prepare_workspace(spark: SparkSession, source_dir: str) -> str:
     """A new workspace whose Bronze holds pos_transactions and whose log holds load_log."""
     ws = storage.new_workspace(spark, "cycle")
-    B.append_bronze(spark, read_pos_transactions(spark, source_dir), f"{ws}/bronze", f"{ws}/load_log")
+    # The given log first, so that the seed's run comes after all of its runs.
     B.append_log(spark, read_load_log(spark, source_dir), f"{ws}/load_log")
+    B.append_bronze(spark, read_pos_transactions(spark, source_dir), f"{ws}/bronze", f"{ws}/load_log")
     return ws
 
 

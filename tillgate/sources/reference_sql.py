@@ -8,7 +8,9 @@ Statements run over views named after the input tables (``batch_lines``,
 from __future__ import annotations
 
 from tillgate.config import CSV_HEADER
-from tillgate.sources.batch_files import FIELD_PATTERN
+
+# The fields of a line with a comma put in front, in a dialect without possessive runs.
+FIELD_PATTERN = r',((?:[^,"]|"[^"]*(?:"|$))*)'
 
 _TS = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 

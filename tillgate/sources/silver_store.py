@@ -195,7 +195,7 @@ def unreferenced_versions(spark: SparkSession, location: str, keep_manifests: in
 
 
 def write_report(report: DataFrame, location: str, name: str) -> str:
-    """Stores a report as a small Parquet table under ``location/name``."""
+    """Stores a report as a Parquet table under ``location/name``, in as many files as it needs."""
     path = f"{location.rstrip('/')}/{name}"
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    report.write.mode("overwrite").parquet(path)
     return path

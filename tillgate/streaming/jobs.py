@@ -30,11 +30,11 @@ KEY = "transaction_id"
 
 
 def bronze_stream(spark: SparkSession, folder: str, table: str = "pos_transactions", files_per_trigger: int | None = None):
-    """Bronze rows arriving as Parquet files named ``<table>*.parquet`` in ``folder``."""
-    reader = spark.readStream.schema(BRONZE_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    """Bronze rows arriving as Parquet files or datasets named ``<table>*.parquet`` in ``folder``."""
+    reader = spark.readStream.schema(BRONZE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handler, mode: str = "update") -> None:
@@ -101,7 +101,8 @@ def _measures() -> dict:
             {"store_id": F.col("store_id")},
             {
                 "valid_rows": _flag(F.col("is_valid")),
-                "revenue": F.when(F.col("is_valid"), F.col("total_amount").try_cast("decimal(38,10)")).otherwise(F.lit(0)),
+                "revenue": F.when(F.col("is_valid"), F.coalesce(X.money_parts("total_amount")[0], F.lit(0))).otherwise(F.lit(0)),
+                "large_revenue": F.when(F.col("is_valid"), F.coalesce(X.money_parts("total_amount")[1], F.lit(0.0))).otherwise(F.lit(0.0)),
             },
         ),
         "freshness_distribution": Measure(
@@ -186,7 +187,7 @@ def revenue_by_store_view(table: DataFrame) -> DataFrame:
         table.where(F.col("valid_rows") > 0)
         .select(
             "store_id",
-            F.round(F.col("revenue"), 2).cast("double").alias("total_revenue"),
+            X.money_total(F.col("revenue"), F.col("large_revenue")).alias("total_revenue"),
             F.col("valid_rows").cast("long").alias("valid_transaction_count"),
         )
         .orderBy(F.desc("total_revenue"), "store_id")

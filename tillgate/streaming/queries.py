@@ -71,5 +71,5 @@ def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files landed into Bronze as they arrive."""
-    lines = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", "batch_lines*.parquet").parquet(data_dir)
+    lines = spark.readStream.schema(LINES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/batch_lines*.parquet")
     return S.land_files_stream(spark, lines, storage.new_workspace(spark, "stream-land"))
