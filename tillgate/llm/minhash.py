@@ -86,7 +86,7 @@ def with_following(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("place"))
     parts = rows.count() // _ROWS + 1
     shares = [i / parts for i in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx("place", shares or [0.5], 10 * parts + 100)).first()[0] or []
+    cuts = rows.agg(F.percentile_approx("place", shares or [0.5], 10 * parts + 100)).first()[0] or [0]
     splits = [-float("inf"), *sorted({float(c) for c in cuts}), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="place", outputCol="part").transform(rows).withColumn("follows", F.lit(False))
     heads = bucketed.groupBy("part").agg(F.min("place").alias("place")).orderBy("part").collect()

@@ -23,8 +23,8 @@ from tillgate.llm.tables import stored, text_slices
 MAX_LABELS = 20_000
 #: Hashed n-grams per model, as a power of two.
 BUCKET_BITS = 13
-#: N-grams' worth of belief that a bucket is as frequent in the target as in the corpus.
-PRIOR = 50_000
+#: Weight of the belief that a bucket is as frequent in the target as in the corpus, as a share of the target's n-grams.
+PRIOR = 0.02
 
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +71,8 @@ def log_weights(docs: DataFrame, quality: dict[int, int], bits: int = BUCKET_BIT
         every[rows[:, 0]] += rows[:, 1]
         target[rows[:, 0]] += rows[:, 2]
     every /= every.sum()
-    return np.log((target + PRIOR * every) / (target.sum() + PRIOR) / every)
+    prior = max(1.0, PRIOR * target.sum())
+    return np.log((target + prior * every) / (target.sum() + prior) / every)
 
 
 def kth_largest(table: DataFrame, column: str, k: int) -> float:
