@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from tillgate.llm.tables import stored, text_slices
 
-#: Labelled documents used at most: the target model and the sample size are fitted on them.
+#: Labelled documents used at most: half fit the target model, half the sample size.
 MAX_LABELS = 20_000
 #: Hashed n-grams per model, as a power of two.
 BUCKET_BITS = 13
-#: Weight of the belief that a bucket is as frequent in the target as in the corpus, as a share of the target's n-grams.
-PRIOR = 0.02
+#: Weight of the belief that a bucket is as frequent in the target as in the corpus: n-grams at least, and a share of the target's.
+PRIOR = (50_000, 0.02)
 
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -49,6 +49,11 @@ def labelled_sample(labels: DataFrame, limit: int = MAX_LABELS) -> dict[int, int
     return {r[0]: r[1] for r in known.orderBy(F.xxhash64("doc_id"), "quality").limit(limit).collect()}
 
 
+def _held_out(doc: int | None) -> bool:
+    """Whether a labelled document sets the sample size rather than the model, which would favour it."""
+    return zlib.crc32(str(doc).encode()) % 2 == 1
+
+
 def log_weights(docs: DataFrame, quality: dict[int, int], bits: int = BUCKET_BITS) -> np.ndarray:
     """Per bucket, the log of its target frequency over its frequency in all of ``docs``."""
 
@@ -58,7 +63,7 @@ def log_weights(docs: DataFrame, quality: dict[int, int], bits: int = BUCKET_BIT
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = np.bincount(ngram_buckets(text.as_py(), bits), minlength=1 << bits)
                 every += found
-                if quality.get(doc) == 1:
+                if quality.get(doc) == 1 and not _held_out(doc):
                     target += found
         seen = np.flatnonzero(every)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(every[seen]), pa.array(target[seen])], names=["bucket", "n", "good"])
@@ -71,7 +76,7 @@ def log_weights(docs: DataFrame, quality: dict[int, int], bits: int = BUCKET_BIT
         every[rows[:, 0]] += rows[:, 1]
         target[rows[:, 0]] += rows[:, 2]
     every /= every.sum()
-    prior = max(1.0, PRIOR * target.sum())
+    prior = max(PRIOR[0], PRIOR[1] * target.sum())
     return np.log((target + prior * every) / (target.sum() + prior) / every)
 
 
@@ -120,7 +125,7 @@ def resample_quality(docs: DataFrame, labels: DataFrame, keep: int | None = None
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ratio = [float(weights[ngram_buckets(t.as_py())].sum()) for t in batch.column(1)]
-            known = [quality.get(d) for d in batch.column(0).to_pylist()]
+            known = [quality.get(d) if _held_out(d) else None for d in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ratio, pa.float64()), pa.array(known, pa.int32())], names=["doc_id", "log_ratio", "quality"]
             )
