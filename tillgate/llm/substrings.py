@@ -183,7 +183,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, batches: int
     for batch in range(batches):
         family.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     starts = repeated_starts(docs, family.matches(), length)
-    covered = starts.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    covered = stored(starts.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "suffix-runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,6 +14,7 @@ from tillgate.sources.storage import new_workspace
 from tillgate.sources.tables import read_table
 
 SLICE_BYTES = 2 << 20
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +22,18 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, which also cuts its lineage."""
+    """``df`` written to the shared folder and read back, which also cuts its lineage.
+
+    The shuffle files behind it are of no more use then and are removed at once.
+    """
     path = new_workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEAN_UP, None)
+    conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(_CLEAN_UP) if before is None else conf.set(_CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
