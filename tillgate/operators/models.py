@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillgate.config import DEFAULT_CONFIG, QualityConfig
 from tillgate.functions import exprs as X
 
 
@@ -99,7 +100,7 @@ def price_anomaly_flags(
     )
 
 
-def late_risk_scores_for_deliveries(model: DataFrame, rows: DataFrame, config=None) -> DataFrame:
+def late_risk_scores_for_deliveries(model: DataFrame, rows: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Expected and observed late rows per delivered file under a lateness model.
 
     Each incoming row takes the late probability of its store and UTC sale hour
@@ -108,9 +109,6 @@ def late_risk_scores_for_deliveries(model: DataFrame, rows: DataFrame, config=No
     to carry, next to the rows actually late on arrival.  The model table is
     joined by key, so its size never limits the rows scored.
     """
-    from tillgate.config import DEFAULT_CONFIG
-
-    config = config or DEFAULT_CONFIG
     hour = X.utc_hour(config.event_time)
     p_all = model.agg(F.sum("late_rows") / F.sum("rows")).scalar()
     stores = model.select(F.col("store_id").alias("_s"), "store_late_probability").distinct()
@@ -146,3 +144,28 @@ def price_anomaly_summary_by_product(flags: DataFrame) -> DataFrame:
         .withColumn("flagged_pct", X.pct("flagged_rows", "scored_rows"))
         .orderBy(F.desc("flagged_rows"), "product_id")
     )
+
+
+def store_sla_breaches(bronze: DataFrame, model: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Deliveries, by store, UTC ingestion day and batch, with more late rows than their store's limit.
+
+    The limit lies halfway between the store's usual late share, by the lateness
+    model, and the share at which the late-rate gate fails.  It stays just below the
+    latter for stores that are usually later than that.  Stores that the model does
+    not know take the overall share.
+    """
+    gate = config.max_late_pct
+    late = X.lag_minutes(config.event_time, config.ingest_time) > config.late_minutes
+    deliveries = bronze.groupBy("store_id", X.utc_date(config.ingest_time).alias("ingestion_date"), "source_batch").agg(
+        F.count("*").alias("delivered_rows"), X.count_when(late).alias("late_rows")
+    )
+    overall = model.agg(F.sum("late_rows") / F.sum("rows")).scalar()
+    stores = model.groupBy(F.col("store_id").alias("_store")).agg(F.max("store_late_probability").alias("_usual"))
+    usual = 100 * F.coalesce("_usual", overall, F.lit(0.0))
+    return (
+        deliveries.join(stores, F.col("store_id").eqNullSafe(F.col("_store")), "left")
+        .withColumn("late_pct", X.rate("late_rows", "delivered_rows"))
+        .withColumn("limit_pct", (F.least(usual, F.lit(gate * 0.998)) + gate) / 2)
+        .where("late_pct > limit_pct")
+        .drop("_store", "_usual")
+    )

@@ -9,6 +9,7 @@ they move.  Every enrichment is a projection in the same stage.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,14 @@ from tillgate.config import BRONZE_COLUMNS, DEFAULT_CONFIG, SILVER_COLUMNS, Qual
 from tillgate.functions import exprs as X
 
 
+def newest(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each ``by`` group that is greatest in ``order``, then in its other columns; NULL ranks lowest."""
+    rest = [c for c in df.columns if c not in by and c not in order]
+    newest_first = Window.partitionBy(*by).orderBy(*[F.col(c).desc_nulls_last() for c in [*order, *rest]])
+    ranked = df.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).select(*df.columns)
+
+
 def keep_latest(df: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per key value (exact text, all NULL keys one group): its latest version.
 
@@ -24,12 +33,7 @@ def keep_latest(df: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFr
     equal in every column are interchangeable, so the result does not depend on
     input order or partitioning, and applying it twice changes nothing.
     """
-    key = config.key
-    order = list(config.version_order)
-    rest = [c for c in df.columns if c != key and c not in order]
-    newest_first = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
-    ranked = df.withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).select(*df.columns)
+    return newest(df, [config.key], config.version_order)
 
 
 def cast_numerics(df: DataFrame) -> DataFrame:

@@ -179,6 +179,42 @@ def merge_into_store(
     return version
 
 
+def withdraw_from_store(
+    spark: SparkSession,
+    bronze: DataFrame,
+    batch: str,
+    location: str,
+    config: QualityConfig = DEFAULT_CONFIG,
+    processed_at=None,
+) -> int:
+    """Takes ``batch`` out of stored Silver, rewriting only the days it changes.
+
+    A key whose row came from the batch falls back to its best row of the other
+    batches in ``bronze``, or leaves Silver without one.  All other rows keep their
+    values and processing time.  Returns the newest version, which is the present one
+    when Silver holds nothing of the batch.
+    """
+    key = config.key
+    recalled = F.col("source_batch").eqNullSafe(F.lit(batch))
+    gone = read_silver(spark, location).where(recalled)
+    keys = gone.select(F.col(key).alias("_k"))
+    others = bronze.select(*BRONZE_COLUMNS).where(~recalled)
+    others = others.join(keys, others[key].eqNullSafe(keys["_k"]), "left_semi")
+    fallback = enrich(keep_latest(others, config), config, processed_at)
+    days = gone.select(day_dir("transaction_time").alias("d")).unionByName(
+        fallback.select(day_dir("transaction_time").alias("d"))
+    )
+    # The touched day folders are metadata: at most one per calendar day.
+    touched = {r.d for r in days.distinct().collect()}
+    if not touched:
+        return versions(spark, location)[-1]
+    version, prev = _next_version(spark, location), _manifest(spark, location)
+    kept = read_silver(spark, location, days=sorted(touched)).where(~recalled)
+    keep = {d: v for d, v in prev.items() if d not in touched}
+    _write_days(spark, kept.unionByName(fallback), location, version, keep=keep)
+    return version
+
+
 def unreferenced_versions(spark: SparkSession, location: str, keep_manifests: int = 2) -> list[str]:
     """Data folders that none of the newest ``keep_manifests`` manifests reads.
 
