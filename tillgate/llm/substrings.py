@@ -132,7 +132,7 @@ class SuffixFamily:
         every = self.levels[0][1]
         for _, level in self.levels[1:]:
             every = every.unionByName(level)
-        return every.join(self.repeated.distinct(), "key", "left_semi")
+        return every.join(self.repeated, "key", "left_semi")
 
 
 def repeated_starts(docs: DataFrame, matches: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -147,6 +147,8 @@ def repeated_starts(docs: DataFrame, matches: DataFrame, length: int = LENGTH) -
     contexts = stored(contexts, "suffix-contexts")
     whole = matches.join(contexts.where("n > 1").select("key", "context"), ["key", "context"], "left_semi")
     mixed = contexts.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+    # Stored, because Spark splits a frequent key only between inputs that it need not aggregate first.
+    mixed = stored(mixed.select("key"), "suffix-mixed")
     open_ones = contexts.join(mixed, "key", "left_semi").select("one.*", (F.col("n") > 1).alias("known"))
     by_doc = open_ones.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "known")).alias("runs"))
 
@@ -167,6 +169,7 @@ def repeated_starts(docs: DataFrame, matches: DataFrame, length: int = LENGTH) -
     texts = _keyed(docs)
     strings = stored(texts.join(by_doc, "doc").mapInArrow(run, "string long, doc long, first int, known boolean"), "suffix-strings")
     again = strings.groupBy("string").agg(F.count("*").alias("n"), F.max("known").alias("any_known")).where("n > 1 or any_known")
+    again = stored(again.select("string"), "suffix-again")
     single = strings.where("not known").join(again, "string", "left_semi").select("doc", "first", F.col("first").alias("last"))
     return whole.select("doc", "first", "last").unionByName(single)
 
