@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from tillgate.plans import audits, cycle, incremental, jobs, loading
+from tillgate.plans import audits, cycle, incremental, jobs, loading, master
 from tillgate.streaming import queries as streams
 
-MODULES = (jobs, loading, incremental, cycle, audits, streams)
+MODULES = (jobs, loading, incremental, cycle, audits, master, streams)
 
 
 def available() -> dict:

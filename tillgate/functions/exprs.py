@@ -50,6 +50,11 @@ def is_blank(c) -> Column:
     return c.isNull() | c.rlike(_BLANK)
 
 
+def loose_text(c) -> Column:
+    """The value in lower case, without Unicode white space at its ends."""
+    return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", ""))
+
+
 def parse_quantity(c) -> Column:
     """Text to a 64-bit integer; anything but signed digits in range gives NULL."""
     c = _col(c)

@@ -71,9 +71,8 @@ def sales_counted_twice(latest: DataFrame, config: QualityConfig = DEFAULT_CONFI
     ``latest`` has one Bronze row per exact id, as Silver keeps them.  Returns the
     revenue that they count together and what the latest version alone would count.
     """
-    sale = F.lower(F.regexp_replace(config.key, r"(?U)^\s+|\s+\z", ""))
     rows = latest.where(~X.is_blank(config.key)).select(
-        "*", sale.alias("sale_id"), X.survivor_key(config.version_order).alias("_version")
+        "*", X.loose_text(config.key).alias("sale_id"), X.survivor_key(config.version_order).alias("_version")
     )
     rows = (
         rows.transform(cast_numerics)

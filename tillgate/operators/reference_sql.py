@@ -384,6 +384,38 @@ GROUP BY inv.transaction_id
 
 
 # Reference statement per report, by report name.
+_LOOSE = r"lower(regexp_replace(id, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'))"
+
+UNLISTED_IDS_SQL = f"""
+WITH listed AS (
+  SELECT 'store' AS kind, store_id AS id, valid_from FROM store_master
+  UNION ALL SELECT 'product', product_id, valid_from FROM product_master),
+used AS (
+  SELECT 'store' AS kind, store_id AS id, transaction_time AS t FROM pos_transactions
+  UNION ALL SELECT 'product', product_id, transaction_time FROM pos_transactions),
+judged AS (
+  SELECT *, NOT EXISTS (SELECT 1 FROM listed l
+    WHERE l.kind = u.kind AND l.id = u.id AND (u.t IS NULL OR l.valid_from <= u.t)) AS unlisted
+  FROM used u WHERE NOT {_blank('id')}),
+alike AS (SELECT kind, {_LOOSE} AS loose, min(id) AS suggested_id FROM listed GROUP BY ALL),
+counts AS (
+  SELECT kind, id, {_LOOSE} AS loose, count(*) AS total_rows, count(*) FILTER (WHERE unlisted) AS unlisted_rows
+  FROM judged GROUP BY ALL HAVING unlisted_rows > 0)
+SELECT kind, id, total_rows, unlisted_rows, suggested_id FROM counts LEFT JOIN alike USING (kind, loose)
+"""
+
+SALES_MART_SQL = f"""
+WITH {_SILVER}, placed AS (
+  SELECT s.*, m.region FROM silver s ASOF LEFT JOIN store_master m
+  ON s.store_id = m.store_id AND s.transaction_time >= m.valid_from WHERE is_valid),
+priced AS (
+  SELECT p.*, m.category, m.list_price FROM placed p ASOF LEFT JOIN product_master m
+  ON p.product_id = m.product_id AND p.transaction_time >= m.valid_from)
+SELECT {_utc_date('transaction_time')} AS sale_date, region, category, count(*) AS sales,
+  sum(total_amount) AS revenue, sum(coalesce(quantity * list_price, total_amount)) AS list_revenue
+FROM priced GROUP BY ALL
+"""
+
 REPORT_SQL = {
     "duplicate_keys": DUPLICATE_KEYS_SQL,
     "missing_fields": MISSING_FIELDS_SQL,
