@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tillgate.config import BRONZE_SCHEMA
 from tillgate.functions import exprs as X
 from tillgate.operators import gates as G
+from tillgate.operators import incremental
 from tillgate.operators import monitor as M
 from tillgate.operators import profile as P
-from tillgate.operators.incremental import merge_into_silver, upsert_counts_per_batch
+from tillgate.operators.incremental import upsert_counts_per_batch
 from tillgate.operators.silver import build_silver, keep_latest
+from tillgate.sources import silver_store
+from tillgate.sources.storage import new_workspace
 
 T0 = dt.datetime(2024, 3, 10, 12, 0, 0)
 
@@ -113,12 +116,21 @@ def test_keep_latest_is_idempotent_and_order_free(bronze):
     assert sorted(map(tuple, shuffled.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
 
 
-def test_merge_equals_rebuild(bronze, silver):
-    existing = build_silver(bronze.where(F.col("source_batch") != "b2"), processed_at=T0)
-    merged = merge_into_silver(existing, bronze.where(F.col("source_batch") == "b2"), processed_at=T0)
+def test_merge_equals_rebuild(spark, bronze, silver):
+    location = new_workspace(spark, "merge-test")
+    silver_store.replace_silver(spark, build_silver(bronze.where(F.col("source_batch") != "b2"), processed_at=T0), location)
+    added = bronze.where(F.col("source_batch") == "b2")
+    silver_store.merge_into_store(spark, added, location, processed_at=T0)
+    merged = silver_store.read_silver(spark, location)
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, silver.collect()), key=str)
 
 
+def test_upsert_counts_do_not_depend_on_blocks(bronze, monkeypatch):
+    whole = upsert_counts_per_batch(bronze).collect()
+    monkeypatch.setattr(incremental, "BLOCK_STEPS", 2)
+    assert len(whole) > 2 and upsert_counts_per_batch(bronze).collect() == whole
+
+
 def test_upsert_counts_laws(bronze, silver):
     counts = upsert_counts_per_batch(bronze).collect()
     assert sum(r.inserted_keys for r in counts) == silver.count()

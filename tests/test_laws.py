@@ -108,8 +108,9 @@ def test_estimates_within_bounds(pos):
         assert abs(r.approx_distinct_keys - exact[r.source_batch]) <= 0.05 * exact[r.source_batch]
     silver = build_silver(pos)
     true_rate = silver.agg(X.rate(X.count_when("is_late"), F.count(F.lit(1)))).first()[0]
-    est = A.sampled_late_rate(silver).first()
+    est = A.sampled_late_rate(pos).first()
     assert est.sampled_rows >= 10000 and abs(est.late_percentage - true_rate) <= 1.0
+    assert A.sampled_late_rate(pos, min_rows=silver.count()).first().late_percentage == true_rate
     lags = {}
     for r in silver.where(F.col("freshness_minutes").isNotNull()).select("store_id", "freshness_minutes").collect():
         lags.setdefault(r.store_id, []).append(r.freshness_minutes)

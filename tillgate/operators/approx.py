@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.functions import exprs as X
+from tillgate.operators.silver import build_silver
 
 KEY = "transaction_id"
 
@@ -75,23 +76,27 @@ def approx_top_products(bronze: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def sample_rows(df: DataFrame, fraction: float, min_rows: int, seed: int, key: str = KEY) -> DataFrame:
-    """Keeps each row with probability ``fraction``, topped up to at least ``min_rows`` rows.
+def sample_keys(df: DataFrame, fraction: float, min_keys: int, seed: int, key: str = KEY) -> DataFrame:
+    """All rows of a random share of keys, topped up to at least ``min_keys`` keys.
 
-    A row's draw is a seeded hash of its key, uniform in [0, 1), so the sample
-    is repeatable and independent of partitioning.  Rows whose draw is among
-    the ``min_rows`` smallest are always kept; that cut-off comes from a top-k
-    of ``min_rows`` draws, merged across partitions, read as a scalar subquery.
+    A key's draw is a seeded hash of it, uniform in [0, 1), so the sample is
+    repeatable and independent of partitioning.  Keys whose draw is among the
+    ``min_keys`` smallest are always kept; that cut-off comes from a top-k of distinct
+    draws, merged across partitions, read as a scalar subquery.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)).cast("double") / float(1 << 53)
     drawn = df.withColumn("_u", draw)
-    cutoff = drawn.select("_u").orderBy("_u").limit(min_rows).agg(F.max("_u")).scalar()
+    cutoff = drawn.select("_u").distinct().orderBy("_u").limit(min_keys).agg(F.max("_u")).scalar()
     kept = drawn.where((F.col("_u") < F.lit(fraction)) | (F.col("_u") <= cutoff))
     return kept.drop("_u")
 
 
-def sampled_late_rate(silver: DataFrame, fraction: float = 0.01, min_rows: int = 10000, seed: int = 7) -> DataFrame:
-    """Late rate estimated from a sample of Silver rows, not rounded."""
-    s = sample_rows(silver, fraction, min_rows, seed)
+def sampled_late_rate(bronze: DataFrame, fraction: float = 0.01, min_rows: int = 10000, seed: int = 7) -> DataFrame:
+    """Late rate of Silver estimated from a sample of its rows, not rounded.
+
+    Ids are drawn before their latest version is picked, so that only the sample's
+    rows are turned into Silver.
+    """
+    s = build_silver(sample_keys(bronze, fraction, min_rows, seed))
     agg = s.agg(F.count(F.lit(1)).alias("sampled_rows"), X.count_when("is_late").alias("late_rows"))
     return agg.select("sampled_rows", "late_rows", X.rate("late_rows", "sampled_rows").alias("late_percentage"))

@@ -297,7 +297,7 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rate from a 1% sample of Silver (at least 10,000 rows)."""
-    return A.sampled_late_rate(_silver(spark, data_dir))
+    return A.sampled_late_rate(_bronze(spark, data_dir))
 
 
 def late_arrival_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
