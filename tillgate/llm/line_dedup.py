@@ -1,8 +1,8 @@
-"""Removes runs of lines that an earlier document already holds.
+"""Removes passages of two or more lines that occurred earlier in the corpus.
 
-A rolling hash over line hashes decides where a run of lines ends, so the same
-passage is cut the same way wherever it stands.  Runs are matched by hash across
-the corpus, and their text is compared before any of it goes.
+A window of two lines rolls over every text, and each pair of neighbouring lines is
+looked up across the corpus.  A longer passage is a chain of such pairs, so it is
+found from its first line to its last, whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -20,82 +20,60 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def line_runs(text: Column) -> Column:
-    """The runs (run, n_lines, run_text) that together make up ``text``.
+def line_pairs(text: Column) -> Column:
+    """(line, pair) for each line of ``text`` that another follows, counted from 0."""
 
-    A run ends after a line where the hash of that line and the one before it is
-    even and the hash one line earlier was odd: runs average four lines, and all
-    but the last of a text have at least two.
-    """
-
-    def cut(lines: Column, ends: Column) -> Column:
-        def run(end: Column, i: Column) -> Column:
-            start = F.when(i == 0, 0).otherwise(F.get(ends, i - 1))
-            kept = F.array_join(F.slice(lines, start + 1, end - start), "\n")
-            return F.struct(i.alias("run"), (end - start).alias("n_lines"), kept.alias("run_text"))
+    def pairs(lines: Column) -> Column:
+        joined = lambda line, i: F.struct(i.alias("line"), F.concat(line, F.lit("\n"), F.get(lines, i + 1)).alias("pair"))
+        return F.transform(F.slice(lines, 1, F.size(lines) - 1), joined)
 
-        return F.transform(ends, run)
+    return _let(F.split(text, "\n"), pairs)
 
-    def ends(odd: Column) -> Column:
-        last = F.size(odd)
-        breaks = lambda n: (n == last) | ((n > 1) & ~F.get(odd, n - 1) & F.get(odd, n - 2))
-        return F.filter(F.sequence(F.lit(1), last), breaks)
 
-    def odd(hashes: Column) -> Column:
-        return F.transform(hashes, lambda h, i: F.pmod(F.xxhash64(F.get(hashes, i - 1), h), F.lit(2)) == 1)
-
-    return _let(
-        F.split(text, "\n"),
-        lambda lines: _let(
-            _let(_let(F.transform(lines, lambda line: F.xxhash64(line)), odd), ends), lambda e: cut(lines, e)
-        ),
-    )
+def _without(text: Column, gone: Column) -> Column:
+    """(text, n_removed_lines) without the lines numbered in ``gone``; white space alone goes too."""
 
+    def cut(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        kept = F.transform(left, lambda i: F.get(lines, i))
+        return _let(
+            F.struct(F.array_join(kept, "\n").alias("text"), F.size(left).alias("n")),
+            lambda rest: F.when(
+                rest["text"].rlike(r"\S"),
+                F.struct(rest["text"].alias("text"), (F.size(lines) - rest["n"]).alias("n_removed_lines")),
+            ).otherwise(F.struct(F.lit("").alias("text"), F.size(lines).alias("n_removed_lines"))),
+        )
 
-def with_runs(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("runs", line_runs(F.col("text")))
+    return _let(F.split(text, "\n"), cut)
 
 
 def drop_repeated_runs(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated runs cut out of ``text``, and how many lines went.
 
-    The first occurrence, by doc_id and place, stays.  Only runs of two or more
-    lines with a visible character count.  Adds ``n_lines`` and
-    ``n_removed_lines``.  Null texts and rows with a null doc_id pass unchanged,
-    with 0 removed lines; rows that repeat a doc_id are treated alike.  A text whose
-    every run is repeated becomes empty; its row stays.
+    A run is two or more lines, one with a visible character, that also stand earlier
+    by doc_id and place.  All its lines go, so each line's first copy stays.  Adds
+    ``n_lines`` and ``n_removed_lines``.  Null texts and rows with a null doc_id pass
+    unchanged, with 0 removed lines; rows that repeat a doc_id are treated alike.  A
+    text of which nothing visible is left becomes empty; its row stays.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
     docs = docs.select(*columns)
-    texts = docs.where("doc_id is not null and instr(text, '\n') > 0").select("doc_id", "text")
-    runs = with_runs(texts).select("doc_id", F.inline("runs")).where("n_lines > 1 and run_text rlike '\\\\S'")
-    keys = stored(runs.select("doc_id", "run", F.xxhash64("run_text").alias("key")), "line-runs")
-    first = (
-        keys.groupBy("key")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "run")).alias("first"))
-        .where("n > 1")
-    )
-    found = keys.join(first, "key").groupBy("doc_id").agg(F.collect_set("run").alias("repeated"))
-    # Runs per document are bounded by the document, and only repeated ones carry their text.
-    suspects = stored(
-        with_runs(texts.join(found, "doc_id"))
-        .select("doc_id", F.inline(F.expr("filter(runs, x -> array_contains(repeated, x.run))")))
-        .withColumn("key", F.xxhash64("run_text")),
-        "line-suspects",
-    )
-    kept = suspects.join(first.select("key", "first.*"), ["key", "doc_id", "run"]).select(
-        "key", F.col("run_text").alias("kept_text"), F.col("doc_id").alias("kept_doc"), F.col("run").alias("kept_run")
-    ).distinct()
-    same = (F.col("run_text") == F.col("kept_text")) & ~(
-        (F.col("doc_id") == F.col("kept_doc")) & (F.col("run") == F.col("kept_run"))
-    )
-    gone = suspects.join(kept, "key").where(same).groupBy("doc_id").agg(F.collect_set("run").alias("gone"))
-
-    marked = docs.join(gone, "doc_id", "left").withColumn("runs", F.when(F.col("gone").isNotNull(), line_runs(F.col("text"))))
-    left = F.expr("array_join(transform(filter(runs, x -> not array_contains(gone, x.run)), x -> x.run_text), '\n')")
-    cut = F.expr("aggregate(filter(runs, x -> array_contains(gone, x.run)), 0, (n, x) -> n + x.n_lines)")
+    texts = docs.where("doc_id is not null and instr(text, '\n') > 0")
+    pairs = texts.select("doc_id", F.inline(line_pairs(F.col("text")))).where(r"pair rlike '\\S'")
+    # SHA-256 stands for the text: no two texts are known to share one.
+    keys = stored(pairs.select("doc_id", "line", F.unhex(F.sha2("pair", 256)).alias("key")), "line-pairs")
+    first = keys.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).where("n > 1")
+    # Stored, because Spark splits a frequent key only between inputs that it need not aggregate first.
+    first = stored(first.select("key", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")), "line-firsts")
+    again = keys.join(first, "key").where("doc_id != first_doc or line != first_line")
+    # In a line's third copy in a row, the second one still belongs to the first pair.
+    overlaps = (F.col("doc_id") == F.col("first_doc")) & (F.col("line") == F.col("first_line") + 1)
+    lines = F.when(overlaps, F.array(F.col("line") + 1)).otherwise(F.array("line", F.col("line") + 1))
+    gone = again.groupBy("doc_id").agg(F.flatten(F.collect_list(lines)).alias("gone"))
+
+    marked = docs.join(gone, "doc_id", "left").withColumn("rest", F.when(F.col("gone").isNotNull(), _without(F.col("text"), F.col("gone"))))
     return marked.select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c) for c in columns],
+        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.col("rest.text")).alias("text") if c == "text" else F.col(c) for c in columns],
         F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(cut).alias("n_removed_lines"),
+        F.coalesce("rest.n_removed_lines", F.lit(0)).alias("n_removed_lines"),
     )
