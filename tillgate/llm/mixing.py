@@ -18,6 +18,7 @@ MAX_COPIES = 3
 
 _GROUP = 1000
 _STEPS = 60
+_LONG = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -65,10 +66,12 @@ def balance_rates(counts: DataFrame, targets: DataFrame, max_copies: int = MAX_C
     """``targets`` with the multiplier ``tilt`` at which expected words meet ``target``.
 
     ``counts`` has the number ``n`` of documents by ``source_no`` and ``size``.  Newton
-    steps are kept within the bracket known so far, so they converge from any start.
+    steps are kept within the bracket known so far, so they converge from any start;
+    a column ``tilt`` of ``targets`` gives a near one.
     """
+    start = F.col("tilt") if "tilt" in targets.columns else F.lit(0.0).alias("tilt")
     state = targets.select(
-        "source_no", "target", "mean_size", *[F.lit(v).alias(c) for c, v in (("tilt", 0.0), ("low", -1e6), ("high", 1e6), ("miss", 1.0))]
+        "source_no", "target", "mean_size", start, *[F.lit(v).alias(c) for c, v in (("low", -1e6), ("high", 1e6), ("miss", 1.0))]
     )
     state = stored(state, "mixing-state")
     rate = _rate(max_copies)
@@ -99,13 +102,62 @@ def balance_rates(counts: DataFrame, targets: DataFrame, max_copies: int = MAX_C
     return state.select("source_no", "target", "mean_size", "tilt")
 
 
+def round_longest(counts: DataFrame, rates: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
+    """(source_no, gap, left, fixed): copies of the longest documents, and the words then missing.
+
+    ``fixed`` has the ``total`` copies of all ``m`` documents of a ``size``, for sizes above
+    a thousandth of their source, of which there are fewer than a thousand documents.
+    ``left`` counts the words of the others.
+    They are rounded from the longest down.  Each takes a rate at which it and all
+    shorter ones would meet the words still missing, and leaves no more missing than
+    the shorter ones can fill, nor takes too many, where that is possible.
+    """
+    words = F.col("n") * F.col("size")
+    sizes = counts.groupBy("source_no").agg(F.sum(words).alias("source_size"))
+    rated = counts.join(rates, "source_no").withColumn("rate", _rate(max_copies))
+    longest = F.when(F.col("size") * _LONG > F.col("source_size"), F.struct("size", "n", "rate"))
+    sources = rated.join(sizes, "source_no").groupBy("source_no").agg(
+        F.first("target").alias("gap"),
+        F.sum(words).cast("double").alias("left"),
+        F.sum(words * F.col("rate")).alias("expected"),
+        F.sort_array(F.collect_list(longest), asc=False).alias("longest"),
+    )
+
+    def fix(state: Column, group: Column) -> Column:
+        size, n, gap = group["size"], group["n"], state["gap"]
+        left = state["left"] - size * n
+        room = max_copies * state["left"] - state["expected"]
+        more = group["rate"] + (max_copies - group["rate"]) * F.coalesce(F.try_divide(gap - state["expected"], room), F.lit(0.0))
+        less = group["rate"] * F.coalesce(F.try_divide(gap, state["expected"]), F.lit(0.0))
+        wanted = n * F.when(gap > state["expected"], more).otherwise(less) + state["carry"]
+        most, least = F.floor(gap / size), F.ceil((gap - max_copies * left) / size)
+        # Where no number fits, one copy too few may be closer than one too many.
+        few = (least > most) & (gap - most * size - max_copies * left < least * size - gap)
+        total = F.when(few, most).otherwise(F.greatest(least, F.least(most, F.round(wanted).cast("long"))))
+        total = F.greatest(F.lit(0), F.least(n * max_copies, total)).cast("long")
+        settled = F.transform(F.array(F.struct(wanted.alias("wanted"), total.alias("total"))), lambda got: F.struct(
+            (gap - got["total"] * size).alias("gap"),
+            left.alias("left"),
+            (state["expected"] - group["rate"] * size * n).alias("expected"),
+            F.greatest(F.lit(-0.5), F.least(F.lit(0.5), got["wanted"] - got["total"])).alias("carry"),
+            F.concat(state["fixed"], F.array(F.struct(size.alias("size"), n.alias("m"), got["total"].alias("total")))).alias("fixed"),
+        ))
+        return settled[0]
+
+    none = F.array().cast("array<struct<size:bigint,m:bigint,total:bigint>>").alias("fixed")
+    start = F.struct("gap", "left", "expected", F.lit(0.0).alias("carry"), none)
+    return sources.withColumn("end", F.aggregate("longest", start, fix)).select("source_no", "end.gap", "end.left", "end.fixed")
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES
 ) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) for every row of ``docs``.
 
-    Copies are whole numbers from 0 to ``max_copies``.  Each source's words, copies
-    counted, differ from its target by a fraction of its documents' sizes.  Documents
+    Copies are whole numbers from 0 to ``max_copies``.  The longest documents get theirs
+    first, and the rates of the others are solved again for the words still missing.  So
+    each source's words, copies counted, differ from its target by a thousandth of the
+    source at most, unless its shorter documents cannot make up for a long one.  Documents
     of equal source and size share their rate, and a hash of doc_id decides which of
     them get the odd copies, so reruns agree.  Texts without words get no copy.
     """
@@ -114,6 +166,14 @@ def mix_sources(
     numbered = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     counts = stored(numbered.where("size > 0").groupBy("source_no", "size").agg(F.count("*").alias("n")), "mixing-counts")
     rates = balance_rates(counts, targets.where("target > 0"), max_copies)
+    rounded = stored(round_longest(counts, rates, max_copies), "mixing-longest")
+    fixed = rounded.select("source_no", F.inline("fixed")).withColumn("part", F.lit(0).cast("long"))
+    rest = rates.drop("target").join(rounded.select("source_no", F.col("gap").alias("target"), "left"), "source_no")
+    shorter = stored(counts.join(fixed, ["source_no", "size"], "left_anti"), "mixing-shorter")
+    solvable = (F.col("target") > 0) & (F.col("target") < max_copies * F.col("left"))
+    # The others take no copy or all that are allowed.
+    settled = rest.where(~solvable).select("source_no", "target", "mean_size", (F.signum("target") * 2e6 - 1e6).alias("tilt"))
+    rates = balance_rates(shorter, rest.where(solvable), max_copies).unionByName(settled)
 
     # Large groups of equal size are split by hash, so that no step sees one whole.
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / _GROUP))
@@ -122,7 +182,10 @@ def mix_sources(
     group = ["source_no", "size", "part"]
     wanted = F.floor(F.sum(F.col("m") * F.least(_rate(max_copies), F.lit(max_copies))).over(down) + 0.5)
     shares = (
-        rows.where("size > 0").groupBy(*group).agg(F.count("*").alias("m")).join(rates, "source_no").withColumn("upto", wanted)
+        rows.where("size > 0").groupBy(*group).agg(F.count("*").alias("m"))
+        .join(fixed, ["source_no", "size"], "left_anti")
+        .join(rates, "source_no")
+        .withColumn("upto", wanted)
         .withColumn("total", F.col("upto") - F.coalesce(F.lag("upto").over(down), F.lit(0)))
         .withColumn("total", F.greatest(F.lit(0), F.least(F.col("total"), F.col("m") * max_copies)))
     )
@@ -140,7 +203,7 @@ def mix_sources(
             .withColumn("place", F.row_number().over(nearest))
             .withColumn("total", F.when(F.col("helps") & (F.col("place") == 1), F.col("total") + F.signum("short").cast("long")).otherwise(F.col("total")))
         )
-    shares = stored(shares.select(*group, "m", "total"), "mixing-shares")
+    shares = stored(shares.select(*group, "m", "total").unionByName(fixed), "mixing-shares")
     ranked = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
     copies = F.floor(F.col("total") / F.col("m")) + (F.col("rank") <= F.col("total") % F.col("m")).cast("long")
     return (
