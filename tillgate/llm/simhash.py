@@ -162,7 +162,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
 
 
 def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate group."""
-    groups = near_duplicate_groups(docs, words, max_bits)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of ``docs`` for each near-duplicate group: that of the smallest doc_id, null last."""
+    # Stored, so that a row has the same key each time it is read.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash-rows")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words, max_bits)
+    named = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = named.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
