@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.llm import (
+    centroids,
     language,
     line_dedup,
+    manifest,
     minhash,
     mixing,
     neighbours,
     packing,
+    personal,
     quality,
     simhash,
     substrings,
     token_files,
 )
-from tillgate.llm.tables import read_documents
+from tillgate.llm.tables import read_documents, stored
 from tillgate.llm.tokens import tokenizer_file
 from tillgate.sources.storage import new_workspace
 from tillgate.sources.tables import read_table
@@ -86,3 +89,42 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the 64-dimensional embeddings, with their inertia and centroids."""
+    vectors = stored(centroids.whole_vectors(read_table(spark, data_dir, "embeddings")), "vectors")
+    found = centroids.cluster_vectors(vectors, centroids.chosen_starts(vectors))
+    text = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(text, 256).alias("centroid_sha256")
+    )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest and proof of every document, checked against a copy in which a seventh was tampered with.
+
+    The copy adds 1 to n_chars where 7 divides the CRC-32 of doc_id.
+    """
+    docs = read_documents(spark, data_dir)
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaf = lambda n_chars: manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+    leaves = docs.select(
+        F.col("doc_id").cast("long"),
+        "lang",
+        leaf(F.col("n_chars")).alias("leaf"),
+        F.when(tampered, leaf(F.col("n_chars") + 1)).alias("claimed"),
+    )
+    leaves = stored(leaves, "leaves").withColumn("claimed", F.coalesce("claimed", "leaf"))
+    checked = manifest.check_proofs(manifest.prove(leaves, "lang", ["doc_id"]), "claimed")
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: how much stands there openly, and where all of it is."""
+    found = personal.find_personal_data(read_documents(spark, data_dir))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
