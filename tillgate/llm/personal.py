@@ -129,9 +129,11 @@ _PLAIN = _Lookalikes()
 _INVISIBLE = re.compile("[­​-‏⁠-⁤﻿]+")
 _BRACKETS = r"\s{{0,3}}[\[({{<]\s{{0,3}}(?:{0})\s{{0,3}}[\])}}>]\s{{0,3}}"
 _ANY_DOT = rf"(?:{_BRACKETS.format(_DOT + r'|\.')}|\s{{1,3}}(?:{_DOT})\s{{1,3}})"
-# A bare "at" is an ordinary word unless a disguised dot follows the next one.
+# A bare "at" is an ordinary word unless a disguised dot follows the next one, and that one is no article.
 _AT_SIGN = re.compile(
-    rf"(?i){_BRACKETS.format(_AT + '|@')}|(?<=\w)\s{{1,3}}(?:{_AT})\s{{1,3}}(?=[a-z0-9-]{{1,63}}{_ANY_DOT}[a-z0-9])|(?<=\w)\s{{1,3}}@\s{{0,3}}(?=\w)"
+    rf"(?i){_BRACKETS.format(_AT + '|@')}"
+    rf"|(?<=\w)\s{{1,3}}(?:{_AT})\s{{1,3}}(?!(?:a|an|the)\s)(?=[a-z0-9-]{{1,63}}{_ANY_DOT}[a-z0-9])"
+    rf"|(?<=\w)\s{{1,3}}@\s{{0,3}}(?=\w)"
 )
 _DOT_SIGN = re.compile(rf"(?i)(?<=\w){_ANY_DOT}(?=\w)")
 _PLUS = re.compile(rf"(?i)(?<!\w)plus\s{{1,3}}(?=[0-9]|(?:{_NUMBER})\b)")
