@@ -130,7 +130,7 @@ def test_csv_landing_folder_stream(spark, data_root):
     export_csv_batches(pos, f"{ws}/export")
     landing = f"{ws}/landing"
     os.makedirs(landing)
-    for i, path in enumerate(sorted(glob.glob(f"{ws}/export/*/*.csv"))):
+    for i, path in enumerate(sorted(glob.glob(f"{ws}/export/*/*.txt"))):
         os.link(path, os.path.join(landing, f"delivery_{i:03d}.csv"))
     bronze = S.land_files_stream(spark, S.csv_file_stream(spark, landing, files_per_trigger=2), f"{ws}/stream")
     assert bronze.count() == pos.count()

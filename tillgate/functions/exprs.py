@@ -50,9 +50,14 @@ def is_blank(c) -> Column:
     return c.isNull() | c.rlike(_BLANK)
 
 
+def trimmed(c) -> Column:
+    """The value without Unicode white space at its ends."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
+
+
 def loose_text(c) -> Column:
     """The value in lower case, without Unicode white space at its ends."""
-    return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", ""))
+    return F.lower(trimmed(c))
 
 
 def parse_quantity(c) -> Column:

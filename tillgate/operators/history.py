@@ -91,3 +91,36 @@ def sales_counted_twice(latest: DataFrame, config: QualityConfig = DEFAULT_CONFI
         )
         .where("silver_rows > 1")
     )
+
+
+def revenue_forecast(known: DataFrame, days: int = 7) -> DataFrame:
+    """(sale_date, known_revenue, age_days, forecast_revenue): what late deliveries will still add.
+
+    ``known`` is what ``daily_revenue_as_known`` gives.  Revenue counts as final ``days``
+    after the sale day.  How much it grows from one age to the next is learned from all
+    sale days old enough to show it, and a younger day's revenue is carried on by the
+    growth of the ages that it has yet to reach.  All steps work on one row per sale
+    day, whose array has an entry for each day on which its revenue was known.
+    """
+    calendar = known.agg(F.array_sort(F.collect_set("known_date"))).scalar()
+    by_day = known.groupBy("sale_date").agg(F.map_from_entries(F.collect_list(F.struct("known_date", "total_revenue"))).alias("_known"))
+    last = F.element_at("_calendar", -1)
+    ages = by_day.withColumn("_calendar", calendar).select(
+        "sale_date", "_known", last.alias("_today"), F.explode(F.sequence(F.lit(0), F.lit(days))).alias("age"), "_calendar"
+    )
+    # The latest known date by which the sale day had this age.
+    seen = F.expr("array_max(filter(_calendar, d -> d <= date_add(sale_date, age)))")
+    revenue = F.coalesce(F.try_element_at("_known", seen), F.lit(0.0))
+    aged = ages.where("date_add(sale_date, age) <= _today").select("sale_date", "age", revenue.alias("revenue"))
+    before = F.lag("revenue").over(Window.partitionBy("sale_date").orderBy("age"))
+    sums = aged.withColumn("before", before).where("age > 0").groupBy("age").agg(F.sum("revenue").alias("r"), F.sum("before").alias("b"))
+    growth = F.when(F.col("b") == 0, 1.0).otherwise(F.col("r") / F.col("b")).alias("growth")
+    growths = sums.select("age", growth).agg(F.array_sort(F.collect_list(F.struct("age", "growth")))).scalar()
+    today = by_day.withColumn("_today", F.element_at(calendar, -1)).withColumn("known_revenue", F.try_element_at("_known", "_today"))
+    aged = today.where("known_revenue is not null").withColumn(
+        "age_days", F.greatest(F.date_diff("_today", "sale_date"), F.lit(0)).cast("long")
+    )
+    ahead = F.expr("aggregate(filter(_growths, g -> g.age > age_days), 1D, (total, g) -> total * g.growth)")
+    return aged.withColumn("_growths", F.coalesce(growths, F.array().cast("array<struct<age:int,growth:double>>"))).select(
+        "sale_date", "known_revenue", "age_days", (F.col("known_revenue") * ahead).alias("forecast_revenue")
+    )

@@ -62,3 +62,11 @@ def rebuild_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     location = f"{ws}/silver"
     version = S.replace_silver(spark, build_silver(read_pos_transactions(spark, data_dir)), location)
     return S.read_silver(spark, location, version)
+
+
+def salvage_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable lines of rejected batch_lines files go to Bronze, the others to quarantine; returns both."""
+    ws = storage.new_workspace(spark, "salvage")
+    return B.salvage_rejected_files(
+        spark, read_batch_lines(spark, data_dir), f"{ws}/bronze", f"{ws}/load_log", f"{ws}/quarantine"
+    )

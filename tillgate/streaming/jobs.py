@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +24,14 @@ from tillgate.functions import exprs as X
 from tillgate.operators.profile import _bad_numbers, batch_profile_from_groups, with_batch_shares
 from tillgate.operators.silver import enrich
 from tillgate.sources import bronze as B
+from tillgate.sources.batch_files import read_batch_files
 from tillgate.streaming.state import BucketedTable, EpochTable, add_counts
 
 KEY = "transaction_id"
 
+# What Spark tells about files that it reads whole; the content is never asked for here.
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 
 def bronze_stream(spark: SparkSession, folder: str, table: str = "pos_transactions", files_per_trigger: int | None = None):
     """Bronze rows arriving as Parquet files or datasets named ``<table>*.parquet`` in ``folder``."""
@@ -57,20 +61,27 @@ class Measure:
 
     name: str
     groups: dict  # output column -> expression over a Silver row
-    counts: dict  # output column -> expression to sum (0/1 flags, amounts in cents)
+    counts: dict  # output column -> expression to sum (0/1 flags, exact amounts)
+    floats: dict = field(default_factory=dict)  # the same for amounts too large to be exact
     keys: list = field(init=False)
 
     def __post_init__(self):
         self.keys = list(self.groups)
 
+    @property
+    def measures(self) -> list:
+        return [*self.counts, *self.floats]
+
     def schema(self) -> T.StructType:
         return T.StructType(
             [T.StructField(k, T.StringType(), True) for k in self.keys]
             + [T.StructField(m, T.DecimalType(38, 10), True) for m in self.counts]
+            + [T.StructField(m, T.DoubleType(), True) for m in self.floats]
         )
 
     def delta(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(F.col("_sign") * expr.cast("decimal(38,10)")).alias(m) for m, expr in self.counts.items()]
+        sums += [F.sum(F.col("_sign") * expr).alias(m) for m, expr in self.floats.items()]
         grouped = rows.groupBy(*[e.cast("string").alias(k) for k, e in self.groups.items()]) if self.groups else rows
         return grouped.agg(*sums)
 
@@ -85,6 +96,7 @@ def measure(name: str) -> Measure:
 
 
 def _measures() -> dict:
+    exact, large = X.money_parts("total_amount")
     return {
         "late_rate_by_store": Measure(
             "late_rate_by_store",
@@ -101,9 +113,10 @@ def _measures() -> dict:
             {"store_id": F.col("store_id")},
             {
                 "valid_rows": _flag(F.col("is_valid")),
-                "revenue": F.when(F.col("is_valid"), F.coalesce(X.money_parts("total_amount")[0], F.lit(0))).otherwise(F.lit(0)),
-                "large_revenue": F.when(F.col("is_valid"), F.coalesce(X.money_parts("total_amount")[1], F.lit(0.0))).otherwise(F.lit(0.0)),
+                "revenue": F.when(F.col("is_valid"), F.coalesce(exact, F.lit(0))).otherwise(F.lit(0)),
+                "large_rows": _flag(F.col("is_valid") & large.isNotNull()),
             },
+            {"large_revenue": F.when(F.col("is_valid"), F.coalesce(large, F.lit(0.0))).otherwise(F.lit(0.0))},
         ),
         "freshness_distribution": Measure(
             "freshness_distribution",
@@ -139,7 +152,7 @@ class SilverUpsert:
         )
         for name, table in self.tables.items():
             m = measure(name)
-            table.write(add_counts(table.read(before=epoch), m.delta(signed), m.keys, list(m.counts)), epoch)
+            table.write(add_counts(table.read(before=epoch), m.delta(signed), m.keys, m.measures), epoch)
         changed.unpersist()
         new.unpersist()
 
@@ -187,7 +200,8 @@ def revenue_by_store_view(table: DataFrame) -> DataFrame:
         table.where(F.col("valid_rows") > 0)
         .select(
             "store_id",
-            X.money_total(F.col("revenue"), F.col("large_revenue")).alias("total_revenue"),
+            # Without large amounts, what is left of their sum is a rounding error.
+            X.money_total(F.col("revenue"), F.when(F.col("large_rows") > 0, F.col("large_revenue"))).alias("total_revenue"),
             F.col("valid_rows").cast("long").alias("valid_transaction_count"),
         )
         .orderBy(F.desc("total_revenue"), "store_id")
@@ -290,32 +304,71 @@ def batch_quality_counts(spark: SparkSession, rows: DataFrame, workspace: str, c
     return with_batch_shares(batch_profile_from_groups(handler.table.read()))
 
 
+def store_silences(
+    spark: SparkSession, rows: DataFrame, workspace: str, hours: int = 24, config: QualityConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Times of more than ``hours`` in which a store delivered nothing, also those that still last.
+
+    Time is cut into slots of ``hours``, and only a store's first and last delivery in
+    each are kept: no such silence fits between two deliveries of one slot.  A row that
+    arrives late just widens its slot, which can shorten, split or end a silence.
+    """
+    time, length = config.ingest_time, hours * X.MICROS_PER_HOUR
+    store = F.upper(X.trimmed("store_id"))
+    agg = (
+        rows.where(F.col(time).isNotNull() & ~X.is_blank("store_id"))
+        .groupBy(store.alias("store_id"), X.floor_div(F.unix_micros(time), length).alias("slot"))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    )
+    schema = T.StructType(
+        [
+            T.StructField("store_id", T.StringType()),
+            T.StructField("slot", T.LongType()),
+            T.StructField("first", T.TimestampType()),
+            T.StructField("last", T.TimestampType()),
+        ]
+    )
+    handler = KeyedUpsert(spark, f"{workspace}/deliveries", schema, ["store_id", "slot"])
+    run_until_caught_up(agg, f"{workspace}/_checkpoint", handler)
+    slots = handler.table.read()
+    following = F.lead("first").over(Window.partitionBy("store_id").orderBy("slot"))
+    gaps = slots.withColumn("silent_until", following).withColumn("_end", F.coalesce("silent_until", slots.agg(F.max("last")).scalar()))
+    silent = F.unix_micros("_end") - F.unix_micros("last")
+    return gaps.where(silent > length).select(
+        "store_id", F.col("last").alias("silent_from"), "silent_until", X.lag_minutes("last", "_end").alias("silent_minutes")
+    )
+
+
 # Landing delivered files -------------------------------------------------------------------
 
 def csv_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered CSV files arriving in ``landing_dir``, as (file_name, line_number, line) rows.
+    """Delivered CSV files arriving in ``landing_dir``, as one ``path`` each.
 
-    Each file is read whole as one record, so a micro-batch always holds
-    whole files and its lines keep their numbers.
+    Only the names stream, so that a micro-batch holds whole files without reading any
+    in one piece; ``land_files_stream`` has its tasks share what is in them.
     """
-    reader = spark.readStream
+    reader = spark.readStream.format("binaryFile").schema(_FILES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.text(landing_dir, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line")
+    return reader.load(landing_dir).select("path")
 
 
 def land_files_stream(spark: SparkSession, lines: DataFrame, workspace: str) -> DataFrame:
     """Appends each arriving accepted file to Bronze once; rejected files are recorded.
 
-    Each micro-batch holds whole files.  The load log makes a replayed
+    ``lines`` streams either the lines of delivered files or their paths.  Each micro-batch holds whole files.  The load log makes a replayed
     micro-batch skip files it already committed, and the stream checkpoint
     makes a restart continue with the files not yet seen.
     """
     bronze, log = f"{workspace}/bronze", f"{workspace}/load_log"
 
     def handler(batch: DataFrame, epoch: int) -> None:
+        if batch.columns == ["path"]:
+            # One name per delivered file.
+            paths = [r.path for r in batch.collect()]
+            if not paths:
+                return
+            batch = read_batch_files(spark, paths)
         B.load_batch_files(spark, batch, bronze, log, skip_committed=True)
 
     run_until_caught_up(lines, f"{workspace}/_checkpoint", handler, mode="append")

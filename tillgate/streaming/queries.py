@@ -69,6 +69,11 @@ def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.batch_quality_counts(spark, _rows(spark, data_dir), storage.new_workspace(spark, "stream-batches"))
 
 
+def stream_store_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores that delivered nothing for more than a day, and until when."""
+    return S.store_silences(spark, _rows(spark, data_dir), storage.new_workspace(spark, "stream-silences"))
+
+
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files landed into Bronze as they arrive."""
     lines = spark.readStream.schema(LINES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/batch_lines*.parquet")
