@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -50,3 +51,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def files_over_tasks(groups: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """``groups`` with the number ``_first`` of their first file, and over how many tasks to deal all files.
+
+    Each group, one row, is to be written as ``_files`` files.
+    """
+    groups = groups.withColumn("_first", F.sum("_files").over(Window.orderBy(key)) - F.col("_files"))
+    total, most = groups.agg(F.sum("_files"), F.max("_files")).first()
+    tasks = max(most or 1, min(total or 1, int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return groups, tasks
+
+
+def task_of(file: Column, tasks: int) -> Column:
+    """The task that writes a group's ``file``, from 0; no task gets two files of one group."""
+    return ((F.col("_first") + file) % tasks).cast("int")
