@@ -20,6 +20,8 @@ _HEAD = struct.Struct("<4sIIIII")
 _STEPS = 128
 _TABLE_BITS = 18
 _SURE = 7
+# Counts are halved beyond this total, since an interval can be as narrow as 32 bits.
+_MOST = 1 << 31
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 _ONE = np.uint64(1)
@@ -38,6 +40,8 @@ class _Model:
         self._total()
 
     def _total(self) -> None:
+        while self.counts.sum() > _MOST:
+            self.counts = self.counts + 1 >> 1
         self.below = np.concatenate([[0], np.cumsum(self.counts)])
 
     def propose(self) -> tuple[np.ndarray, np.ndarray]:

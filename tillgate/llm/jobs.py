@@ -82,7 +82,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without its repeated 400-byte strings."""
     cleaned = substrings.remove_repeated_strings(read_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,8 +84,18 @@ def anchored_suffixes(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ..
     return key.view(np.int64), context.view(np.int64), first, last
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.col("text").cast("binary").alias("text"))
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """(doc, doc_id, text) of every row, where ``doc`` differs between rows of different content.
+
+    That is the doc_id, or a hash of id and text where the id is null or repeats.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    own = F.xxhash64("doc_id", "text")
+    again = stored(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("_again")), "repeated-ids")
+    if again.isEmpty():
+        return docs.select(F.coalesce("doc_id", own).alias("doc"), "doc_id", "text")
+    marked = docs.join(again, F.col("doc_id") == F.col("_again"), "left")
+    return marked.select(F.when(F.col("_again").isNull() & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(own).alias("doc"), "doc_id", "text")
 
 
 class SuffixFamily:
@@ -111,7 +121,7 @@ class SuffixFamily:
                         names=["key", "context", "doc", "first", "last"],
                     )
 
-        return stored(_keyed(docs).mapInArrow(run, _SUFFIX).sortWithinPartitions("key"), "suffixes")
+        return stored(docs.select("doc", "text").mapInArrow(run, _SUFFIX).sortWithinPartitions("key"), "suffixes")
 
     def add(self, docs: DataFrame) -> None:
         """Indexes ``docs`` and notes the suffixes that they share with each other or with earlier ones."""
@@ -166,7 +176,7 @@ def repeated_starts(docs: DataFrame, matches: DataFrame, length: int = LENGTH) -
                     names=["string", "doc", "first", "known"],
                 )
 
-    texts = _keyed(docs)
+    texts = docs.select("doc", "text")
     strings = stored(texts.join(by_doc, "doc").mapInArrow(run, "string long, doc long, first int, known boolean"), "suffix-strings")
     again = strings.groupBy("string").agg(F.count("*").alias("n"), F.max("known").alias("any_known")).where("n > 1 or any_known")
     again = stored(again.select("string"), "suffix-again")
@@ -179,12 +189,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, batches: int
 
     ``kept`` is the UTF-8 text without the bytes covered by a string of ``length``
     bytes that also starts anywhere else, in the same document or another, before
-    anything is removed.  ``n_spans`` counts the gaps.  Null texts are empty.  Rows
-    that repeat a doc_id must repeat its text, and all lose what they share.
+    anything is removed.  ``n_spans`` counts the gaps.  Null texts are empty.  Every row is a
+    document of its own, also where doc_ids are null or repeat.
     """
+    docs = with_own_ids(docs)
     family = SuffixFamily(length)
     for batch in range(batches):
-        family.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
+        family.add(docs.where(F.pmod(F.xxhash64("doc"), F.lit(batches)) == batch))
     starts = repeated_starts(docs, family.matches(), length)
     covered = stored(starts.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "suffix-runs")
 
@@ -204,6 +215,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, batches: int
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    marked = _keyed(docs).join(covered, "doc", "left")
-    names = F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id")
-    return marked.select(names, "text", "runs").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    marked = docs.join(covered, "doc", "left").select("doc_id", "text", "runs")
+    return marked.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
