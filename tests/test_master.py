@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import duck_rows, normalize_rows
 from tillgate.config import CSV_HEADER
+from tillgate.operators.master import misspelt_ids
 from tillgate.operators.reference_sql import SALES_MART_SQL, UNLISTED_IDS_SQL
 from tillgate.plans import master
 from tillgate.sources import bronze as B
@@ -75,3 +76,28 @@ def test_a_malformed_line_lands_nothing(spark, tmp_path, bad):
 def test_a_wrong_header_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="header"):
         _load(spark, tmp_path, [SALE.format(0, 0)])
+
+
+def test_misspelt_ids_are_found_among_all_listed_ones(spark):
+    # Made-up ids, some of them within two typing errors of listed ones.
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    listed = ["STR-001", "STR-002", "STR-0177", "Z", "MAIN-STREET"]
+    typed = ["STR001", "SRT-001", "STR-003", "STR-0177x", "MIAN-STRET", "zz", "other", "x" * 400, "STR-00"]
+    stores = spark.createDataFrame([(i,) for i in listed * 2], "store_id string")
+    products = spark.createDataFrame([("STR001",)], "product_id string")
+    unlisted = spark.createDataFrame([("store", i, 3, 2, None) for i in typed], "kind string, id string, total_rows long, unlisted_rows long, suggested_id string")
+    want = {}
+    for i in typed:
+        near = sorted((distance(i.lower(), right.lower()), right) for right in listed)
+        near = [n for n in near if n[0] == near[0][0] <= 2]
+        if near:
+            want[i] = (near[0][1], near[0][0], len(near))
+    got = {r.id: (r.suggested_id, r.typing_errors, r.equally_near) for r in misspelt_ids(unlisted, stores, products).collect()}
+    assert got == want and len(want) == 6

@@ -90,6 +90,25 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark):
     assert not any(p.endswith(f"bucket={b}") and f"/epoch={e}/" in p for b, e in table._manifest()[1].items() for p in stale)
 
 
+def test_buckets_double_as_the_table_grows(spark):
+    from pyspark.sql import types as T
+
+    from tillgate.streaming.state import BucketedTable
+
+    ws = storage.new_workspace(spark, "test-growth")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = BucketedTable(spark, f"{ws}/t", schema, ["k"])
+    table.bucket_rows = 10
+    first, _ = table._manifest()
+    for epoch in range(4):
+        rows = spark.range(200 * epoch, 200 * epoch + 250).select(F.concat(F.lit("k"), "id").alias("k"), F.lit(epoch).cast("long").alias("v"))
+        table.upsert(rows, epoch, touched=list(range(first)) if epoch < 2 else None)
+    buckets, _ = table._manifest()
+    assert buckets == 8 * first
+    got = {r.k: r.v for r in table.read().collect()}
+    assert got == {f"k{i}": min(i // 200, 3) for i in range(850)} and table.read().count() == 850
+
+
 def test_file_landing_restart_appends_each_file_once(spark, data_root):
     from tillgate.sources import bronze as B
     from tillgate.sources.tables import read_batch_lines

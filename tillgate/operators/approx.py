@@ -82,11 +82,13 @@ def sample_keys(df: DataFrame, fraction: float, min_keys: int, seed: int, key: s
     A key's draw is a seeded hash of it, uniform in [0, 1), so the sample is
     repeatable and independent of partitioning.  Keys whose draw is among the
     ``min_keys`` smallest are always kept; that cut-off comes from a top-k of distinct
-    draws, merged across partitions, read as a scalar subquery.
+    draws.  Only draws below a bound are looked at, which an estimate of the number of
+    keys puts at three times the place expected.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)).cast("double") / float(1 << 53)
     drawn = df.withColumn("_u", draw)
-    cutoff = drawn.select("_u").distinct().orderBy("_u").limit(min_keys).agg(F.max("_u")).scalar()
+    bound = df.agg(3.0 * min_keys / F.greatest(F.approx_count_distinct(key), F.lit(1)) + 1e-9).scalar()
+    cutoff = drawn.select("_u").where(F.col("_u") <= bound).distinct().orderBy("_u").limit(min_keys).agg(F.max("_u")).scalar()
     kept = drawn.where((F.col("_u") < F.lit(fraction)) | (F.col("_u") <= cutoff))
     return kept.drop("_u")
 

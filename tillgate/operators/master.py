@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions import exprs as X
@@ -60,3 +60,43 @@ def unlisted_ids(bronze: DataFrame, stores: DataFrame, products: DataFrame) -> D
     )
     found = counts.where("unlisted_rows > 0").withColumn("_loose", X.loose_text("id"))
     return found.join(alike, ["kind", "_loose"], "left").select("kind", "id", "total_rows", "unlisted_rows", "suggested_id")
+
+
+def _with_deletions(text: Column, errors: int) -> Column:
+    """``text`` and every text that is left when up to ``errors`` of its characters go."""
+    without = lambda t: F.transform(F.sequence(F.lit(1), F.length(t)), lambda i: F.concat(F.left(t, i - 1), F.substring(t, i + 1, F.length(t))))
+    found = F.array(text)
+    for _ in range(errors):
+        shorter = F.flatten(F.transform(F.filter(found, lambda t: t != ""), without))
+        found = F.array_distinct(F.concat(found, shorter))
+    return found
+
+
+def misspelt_ids(unlisted: DataFrame, stores: DataFrame, products: DataFrame, errors: int = 2) -> DataFrame:
+    """The listed id that each never listed one is nearest to, within ``errors`` typing errors.
+
+    ``unlisted`` is what ``unlisted_ids`` gives; ids that were listed later are right.  An error adds, drops or changes one
+    character; case and edge spaces do not count.  ``equally_near`` tells how many listed
+    ids are as near as the suggested one, the smallest of them, so that guesses can be told
+    from finds.  Two texts so alike share one that deletions leave of both, so only ids
+    that meet in such a text are compared.  Ids too long for any listed one are left out.
+    """
+    listed = stores.select(F.lit("store").alias("kind"), F.col("store_id").alias("listed")).unionByName(
+        products.select(F.lit("product").alias("kind"), F.col("product_id").alias("listed"))
+    )
+    listed = listed.distinct().withColumn("_right", X.loose_text("listed"))
+    longest = listed.agg(F.max(F.length("_right"))).scalar()
+    known = listed.select("kind", "listed", "_right", F.explode(_with_deletions(F.col("_right"), errors)).alias("_rest"))
+    typed = unlisted.join(listed.select("kind", F.col("listed").alias("id")), ["kind", "id"], "left_anti")
+    typed = typed.withColumn("_typed", X.loose_text("id")).where(F.length("_typed") <= longest + errors)
+    typed = typed.select("kind", "id", "total_rows", "unlisted_rows", "_typed")
+    met = typed.withColumn("_rest", F.explode(_with_deletions(F.col("_typed"), errors))).join(known, ["kind", "_rest"])
+    near = met.select("kind", "id", "total_rows", "unlisted_rows", "listed", F.levenshtein("_typed", "_right").alias("typing_errors")).distinct()
+    near = near.where(F.col("typing_errors") <= errors)
+    counted = near.groupBy("kind", "id", "total_rows", "unlisted_rows", "typing_errors").agg(
+        F.min("listed").alias("suggested_id"), F.count("*").alias("equally_near")
+    )
+    best = F.min(F.struct("typing_errors", "suggested_id", "equally_near")).alias("_best")
+    return counted.groupBy("kind", "id", "total_rows", "unlisted_rows").agg(best).select(
+        "kind", "id", "total_rows", "unlisted_rows", "_best.suggested_id", "_best.typing_errors", "_best.equally_near"
+    )

@@ -6,6 +6,8 @@ quantile sketches), so fitting scales like any other report.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,3 +171,40 @@ def store_sla_breaches(bronze: DataFrame, model: DataFrame, config: QualityConfi
         .where("late_pct > limit_pct")
         .drop("_store", "_usual")
     )
+
+
+def late_rate_shifts(bronze: DataFrame, chance: float = 0.001, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stores whose late rate shifted, and the UTC ingestion day since which it did.
+
+    Late and all rows are summed up day by day, and every day is tried as the first of a
+    new rate.  The day at which the rates before and after differ most, in standard
+    errors, is reported with that ``score`` if chance would reach it, on any of the
+    store's days, in fewer than ``chance`` of cases.  Rows without a known lag are left out.
+    """
+    late = X.lag_minutes(config.event_time, config.ingest_time) > config.late_minutes
+    days = (
+        bronze.select("store_id", X.utc_date(config.ingest_time).alias("changed_on"), late.alias("_late"))
+        .where("_late is not null")
+        .groupBy("store_id", "changed_on")
+        .agg(F.count("*").alias("n"), X.count_when("_late").alias("late"))
+    )
+    store = Window.partitionBy("store_id")
+    before = store.orderBy("changed_on").rowsBetween(Window.unboundedPreceding, -1)
+    sums = days.select(
+        "store_id",
+        "changed_on",
+        F.sum("n").over(before).alias("n1"),
+        F.sum("late").over(before).alias("late1"),
+        F.sum("n").over(store).alias("n"),
+        F.sum("late").over(store).alias("late"),
+        F.count("*").over(store).alias("days"),
+    ).where("n1 > 0")
+    share = F.col("late") / F.col("n")
+    error = F.sqrt(share * (1 - share) * (1 / F.col("n1") + 1 / (F.col("n") - F.col("n1"))))
+    rates = sums.withColumns(
+        {"before_pct": X.rate("late1", "n1"), "after_pct": X.rate(F.col("late") - F.col("late1"), F.col("n") - F.col("n1")), "_error": error}
+    )
+    scored = rates.where("_error > 0").withColumn("score", F.abs(F.col("after_pct") - F.col("before_pct")) / 100 / F.col("_error"))
+    best = F.max_by(F.struct("changed_on", "before_pct", "after_pct", "score", "days"), F.struct("score", "changed_on")).alias("_best")
+    found = scored.groupBy("store_id").agg(best).select("store_id", "_best.*")
+    return found.where(F.col("score") > F.sqrt(2 * (F.log("days") + math.log(2 / chance)))).drop("days")

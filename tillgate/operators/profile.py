@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate.config import BRONZE_COLUMNS, DEFAULT_CONFIG, QualityConfig
@@ -51,47 +51,65 @@ def duplicate_keys(bronze: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
+def _missing(columns: Sequence[str] = (KEY, "product_id")) -> dict[str, Column]:
+    return {f"missing_{c}": X.is_blank(c) for c in columns}
+
+
+def _invalid() -> dict[str, Column]:
+    return dict(zip(("invalid_quantity", "invalid_unit_price"), _bad_numbers()))
+
+
+def _late(name: str, minutes: int, config: QualityConfig) -> dict[str, Column]:
+    return {name: X.lag_minutes(config.event_time, config.ingest_time) > minutes}
+
+
+def _row_counts(bronze: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """One row: all rows, and those that pass each of the ``tests``."""
+    return bronze.agg(F.count(F.lit(1)).alias("total_rows"), *[X.count_when(t).alias(f"{n}_count") for n, t in tests.items()])
+
+
+def _with_shares(counts: DataFrame, tests: Sequence[str]) -> DataFrame:
+    shares = [[F.col(f"{n}_count"), X.pct(f"{n}_count", "total_rows").alias(f"{n}_pct")] for n in tests]
+    return counts.select("total_rows", *[c for pair in shares for c in pair])
+
+
 def missing_fields(bronze: DataFrame, columns: Sequence[str] = (KEY, "product_id")) -> DataFrame:
     """Rows whose columns are blank (NULL or white space), each column counted on its own."""
-    counts = [X.count_when(X.is_blank(c)).alias(f"missing_{c}_count") for c in columns]
-    agg = bronze.agg(F.count(F.lit(1)).alias("total_rows"), *counts)
-    cols = ["total_rows"]
-    for c in columns:
-        cols += [f"missing_{c}_count", X.pct(f"missing_{c}_count", "total_rows").alias(f"missing_{c}_pct")]
-    return agg.select(*cols)
+    return _with_shares(_row_counts(bronze, _missing(columns)), list(_missing(columns)))
 
 
 def invalid_numerics(bronze: DataFrame) -> DataFrame:
     """Rows whose quantity or unit_price fails to parse or is not positive."""
-    bad_q, bad_p = _bad_numbers()
-    agg = bronze.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        X.count_when(bad_q).alias("invalid_quantity_count"),
-        X.count_when(bad_p).alias("invalid_unit_price_count"),
-    )
-    return agg.select(
-        "total_rows",
-        "invalid_quantity_count",
-        X.pct("invalid_quantity_count", "total_rows").alias("invalid_quantity_pct"),
-        "invalid_unit_price_count",
-        X.pct("invalid_unit_price_count", "total_rows").alias("invalid_unit_price_pct"),
-    )
-
-
-def _late_count(bronze: DataFrame, minutes: int, count_name: str, pct_name: str, config: QualityConfig) -> DataFrame:
-    lag = X.lag_minutes(config.event_time, config.ingest_time)
-    agg = bronze.agg(F.count(F.lit(1)).alias("total_rows"), X.count_when(lag > minutes).alias(count_name))
-    return agg.select("total_rows", count_name, X.pct(count_name, "total_rows").alias(pct_name))
+    return _with_shares(_row_counts(bronze, _invalid()), list(_invalid()))
 
 
 def late_arrivals(bronze: DataFrame, minutes: int = 120, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows whose lag exceeds ``minutes``; NULL lags stay in the denominator."""
-    return _late_count(bronze, minutes, "late_arriving_count", "late_arriving_pct", config)
+    return _with_shares(_row_counts(bronze, _late("late_arriving", minutes, config)), ["late_arriving"])
 
 
 def significantly_late_arrivals(bronze: DataFrame, minutes: int = 1440, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows whose lag exceeds ``minutes`` (a day by default)."""
-    return _late_count(bronze, minutes, "significantly_late_count", "significantly_late_pct", config)
+    return _with_shares(_row_counts(bronze, _late("significantly_late", minutes, config)), ["significantly_late"])
+
+
+def _row_profiles(config: QualityConfig) -> dict[str, dict[str, Column]]:
+    return {
+        "missing_fields": _missing(),
+        "invalid_numerics": _invalid(),
+        "late_arrivals": _late("late_arriving", config.late_minutes, config),
+        "significantly_late_arrivals": _late("significantly_late", config.severe_minutes, config),
+    }
+
+
+def row_profile_counts(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The counts of all four one-row profiles, from one pass over Bronze."""
+    return _row_counts(bronze, {name: test for tests in _row_profiles(config).values() for name, test in tests.items()})
+
+
+def row_profiles(counts: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """The four one-row profiles by name, from their stored ``row_profile_counts``."""
+    return {name: _with_shares(counts, list(tests)) for name, tests in _row_profiles(config).items()}
 
 
 def batch_profile(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:

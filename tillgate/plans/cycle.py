@@ -27,12 +27,10 @@ def quality_cycle(spark: SparkSession, lines: DataFrame, workspace: str) -> Data
     silver_loc, reports = f"{workspace}/silver", f"{workspace}/reports"
     B.load_batch_files(spark, lines, bronze_loc, log_loc, skip_committed=True)
     bronze = B.read_bronze(spark, bronze_loc, log_loc)
+    counts = spark.read.parquet(S.write_report(P.row_profile_counts(bronze), reports, "row_profile_counts"))
     profiles = {
         "duplicate_keys": P.duplicate_keys(bronze),
-        "missing_fields": P.missing_fields(bronze),
-        "invalid_numerics": P.invalid_numerics(bronze),
-        "late_arrivals": P.late_arrivals(bronze),
-        "significantly_late_arrivals": P.significantly_late_arrivals(bronze),
+        **P.row_profiles(counts),
         "batch_quality": P.batch_quality(bronze),
     }
     for name, report in profiles.items():

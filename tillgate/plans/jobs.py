@@ -327,3 +327,8 @@ def late_risk_scores_for_deliveries(spark: SparkSession, data_dir: str) -> DataF
 def price_anomaly_summary_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged price rows per product, to direct fixes at the source system."""
     return ML.price_anomaly_summary_by_product(ML.price_anomaly_flags(_bronze(spark, data_dir)))
+
+
+def late_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores whose late rate shifted, and since which ingestion day."""
+    return ML.late_rate_shifts(_bronze(spark, data_dir))

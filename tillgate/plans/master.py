@@ -24,3 +24,9 @@ def unlisted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and product ids that sales use but master data did not list at the time."""
     stores, products = (read_table(spark, data_dir, t) for t in ("store_master", "product_master"))
     return master.unlisted_ids(read_pos_transactions(spark, data_dir), stores, products)
+
+
+def misspelt_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted ids within two typing errors of a listed one, and how many are as near."""
+    stores, products = (read_table(spark, data_dir, t) for t in ("store_master", "product_master"))
+    return master.misspelt_ids(unlisted_ids(spark, data_dir), stores, products)

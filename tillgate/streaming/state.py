@@ -79,11 +79,14 @@ class BucketedTable:
     by epoch ``e``, and ``<location>/manifest/epoch=<e>/`` maps every bucket to
     the epoch holding its current rows.  A manifest is written last, so readers
     switch to an epoch's buckets all at once, and a replayed epoch rewrites
-    the same buckets from the same inputs.  The bucket count is fixed by the
-    first epoch (the session's shuffle partitions, at least 16) and kept in the
-    manifest, so a bucket stays near the size of one shuffle partition.
+    the same buckets from the same inputs.  The first epoch sets the bucket count
+    (the session's shuffle partitions, at least 16).  The manifest keeps it with the
+    rows of each bucket, and once they exceed ``bucket_rows`` on average, the next epoch
+    doubles the count and deals all rows anew, so a bucket stays one task's work.
     """
 
+    bucket_rows = 2_000_000
+
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType, keys: list[str]):
         self.spark, self.location, self.schema, self.keys = spark, location.rstrip("/"), schema, keys
 
@@ -96,11 +99,13 @@ class BucketedTable:
                     T.StructField("bucket", T.IntegerType()),
                     T.StructField("epoch", T.LongType()),
                     T.StructField("buckets", T.IntegerType()),
+                    T.StructField("row_count", T.LongType()),
                 ]
             ),
         )
         # A manifest has one row per bucket: table metadata, not data.
         rows = manifests.read(before).collect()
+        self._rows = {r.bucket: r.row_count or 0 for r in rows}
         if not rows:
             return max(16, int(self.spark.conf.get("spark.sql.shuffle.partitions"))), {}
         return rows[0].buckets, {r.bucket: r.epoch for r in rows}
@@ -143,18 +148,25 @@ class BucketedTable:
         every key of ``updates`` (it may list more).
         """
         buckets, manifest = self._manifest(before=epoch)
+        counts = self._rows
+        if sum(counts.values()) > self.bucket_rows * buckets:
+            buckets, manifest, counts, touched = buckets * 2, {}, {}, list(range(buckets * 2))
         if touched is None:
             tagged = updates.withColumn("bucket", self.bucket_of(buckets))
             # The touched bucket numbers are metadata: at most one per bucket.
             touched = sorted(r.bucket for r in tagged.select("bucket").distinct().collect())
         if touched:
-            prev = self.read(before=epoch, only=touched)
+            # Without a manifest to carry over, every row is dealt anew.
+            prev = self.read(before=epoch, only=touched if manifest else None)
             merged = upsert(prev, updates.select(*prev.columns), self.keys)
             typed = merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
             out = typed.withColumn("bucket", self.bucket_of(buckets)).repartition("bucket")
             out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.location}/epoch={epoch}")
+            written = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())]))
+            sizes = written.parquet(f"{self.location}/epoch={epoch}").groupBy("bucket").count().collect()
+            counts = {**counts, **{r["bucket"]: r["count"] for r in sizes}}
         manifest.update({b: epoch for b in touched})
-        rows = [(b, e, buckets) for b, e in sorted(manifest.items())]
-        self.spark.createDataFrame(rows, "bucket int, epoch long, buckets int").coalesce(1).write.mode(
+        rows = [(b, e, buckets, counts.get(b, 0)) for b, e in sorted(manifest.items())]
+        self.spark.createDataFrame(rows, "bucket int, epoch long, buckets int, row_count long").coalesce(1).write.mode(
             "overwrite"
         ).parquet(f"{self.location}/manifest/epoch={epoch}")
