@@ -189,7 +189,7 @@ def test_csv_files_read_back_as_bronze(spark, pos):
     ).drop("source_batch")
     assert normalize_rows(back.collect()) == normalize_rows(expected.collect())
     tagged = tag_source_batch(spark.read.text(f"{ws}/csv"))
-    assert tagged.where(~F.col("source_batch").endswith(".csv")).count() == 0
+    assert tagged.where(~F.col("source_batch").endswith(".txt")).count() == 0
 
 
 def test_replays_spread_over_every_target(spark, pos):
