@@ -1,10 +1,11 @@
 """Adaptive context-mixing range coder for blocks of token ids.
 
 A block is cut into lanes that advance together and share one model, so every step
-codes one id per lane.  The ids that last followed the one and the two before it are
-proposed first; how sure both proposals are picks the odds of each being right.  An
-id that neither proposes is coded by how often such ids occurred so far.  A block
-carries all it needs and a checksum, and starts from an empty model.
+codes one id per lane.  Three predictions are blended into one distribution over all
+ids: how often an id occurred so far, and what followed the last id and the last two.
+How much the two contexts have seen picks the weights of the blend, which shift towards
+the predictions that proved right.  A block carries all it needs and a checksum, and
+starts from an empty model.
 """
 
 from __future__ import annotations
@@ -14,26 +15,30 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"TCM1"
+MAGIC = b"TCM2"
 _HEAD = struct.Struct("<4sIIIII")
 
-_STEPS = 128
+_STEPS = 512
 _TABLE_BITS = 18
-_SURE = 7
-# Counts are halved beyond this total, since an interval can be as narrow as 32 bits.
-_MOST = 1 << 31
+# Following ids that a context remembers, each with a count of up to a byte.
+_KEPT = 2
+_MOST_SEEN = 255
+_TRUST = np.minimum([int(n).bit_length() for n in range(_KEPT * _MOST_SEEN + 1)], 7)
+# Counts are halved beyond this total, and a context weighs at most 64 times as much as
+# they do, since an interval can be as narrow as 32 bits.
+_MOST = 1 << 24
+_HEAVIEST = 64
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 _ONE = np.uint64(1)
 
 
 class _Model:
-    """Predictions for all lanes at once; encoder and decoder update it alike."""
+    """One distribution per lane; encoder and decoder update it alike, in whole numbers."""
 
     def __init__(self, lanes: int, symbols: int):
-        self.followers = np.zeros((2, 1 << _TABLE_BITS), dtype=np.int64)
-        self.sure = np.zeros((2, 1 << _TABLE_BITS), dtype=np.int64)
-        self.odds = np.ones(((_SURE + 1) ** 2 * 2, 3), dtype=np.int64)
+        self.followers = np.zeros((2, 1 << _TABLE_BITS), dtype=np.uint64)
+        self.weights = np.full((64, 3), 16, dtype=np.int64)
         self.counts = np.ones(symbols, dtype=np.int64)
         self.recent: list[np.ndarray] = []
         self.last = np.zeros((2, lanes), dtype=np.int64)
@@ -44,27 +49,61 @@ class _Model:
             self.counts = self.counts + 1 >> 1
         self.below = np.concatenate([[0], np.cumsum(self.counts)])
 
-    def propose(self) -> tuple[np.ndarray, np.ndarray]:
-        """The proposed ids, as rows of order 2 and 1, and the odds of each and of neither."""
+    def predict(self) -> np.ndarray:
+        """Blends the predictions for the next id of each lane and returns their totals."""
         one = self.last[0] * 40503 & (1 << _TABLE_BITS) - 1
         two = (self.last[0] * 2654435761 + self.last[1] * 40503 >> 5) & (1 << _TABLE_BITS) - 1
-        self.slots = np.stack([two, one])
-        rows = np.arange(2)[:, None]
-        ids, self.trust = self.followers[rows, self.slots], self.sure[rows, self.slots]
-        self.kind = (self.trust[0] * (_SURE + 1) + self.trust[1]) * 2 + (ids[0] == ids[1])
-        self.ids = ids
-        return ids, self.odds[self.kind]
-
-    def learn(self, symbols: np.ndarray, outcome: np.ndarray) -> None:
-        self.odds += 8 * np.bincount(self.kind * 3 + outcome, minlength=self.odds.size).reshape(self.odds.shape)
-        right = self.ids == symbols
-        trust = np.where(right, np.minimum(self.trust + 1, _SURE), self.trust >> 1)
-        rows = np.arange(2)[:, None]
-        self.followers[rows, self.slots] = np.where(right | (self.trust > 1), self.ids, symbols)
-        self.sure[rows, self.slots] = trust
+        self.slots = one, two
+        pairs = np.stack([f.take(at) for f, at in zip(self.followers, self.slots)])
+        entries = np.stack([pairs >> _WORD, pairs & _LOW], axis=1).view(np.int64).reshape(2 * _KEPT, -1)
+        self.ids, self.seen = entries >> 8, entries & _MOST_SEEN
+        seen = self.seen.reshape(2, _KEPT, -1).sum(axis=1)
+        self.kind = _TRUST[seen[0]] * 8 + _TRUST[seen[1]]
+        plain = self.below[-1]
+        share = np.minimum(plain * self.weights[:, 1:] // self.weights[:, :1], plain * _HEAVIEST)
+        each = (share.T.take(self.kind, axis=1) / np.maximum(seen, 1)).astype(np.int64)
+        self.extra = self.seen * np.repeat(each, _KEPT, axis=0)
+        return plain + self.extra.sum(axis=0)
+
+    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of ``symbols`` in the blend."""
+        self.right = self.ids == symbols
+        self.parts = (self.extra * self.right).reshape(2, _KEPT, -1).sum(axis=1)
+        self.size = self.counts[symbols] + self.parts.sum(axis=0)
+        return self.below[symbols] + (self.extra * (self.ids < symbols)).sum(axis=0), self.size
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The ids whose intervals hold ``values``."""
+        order = self.ids << 32 | self.extra
+        for turn in range(len(order)):  # Sorts the few remembered ids of every lane at once.
+            a, b = order[turn % 2 : -1 : 2], order[turn % 2 + 1 :: 2]
+            a = a[: len(b)]
+            a[:], b[:] = np.minimum(a, b), np.maximum(a, b)
+        ids, extra = order >> 32, order & 0xFFFFFFFF
+        upto = np.cumsum(extra, axis=0)
+        begun = self.below[ids] + upto - extra <= values
+        passed = (extra * begun).sum(axis=0)
+        return np.maximum(np.searchsorted(self.below, values - passed, side="right") - 1, (ids * begun).max(axis=0))
+
+    def learn(self, symbols: np.ndarray) -> None:
+        seen = self.seen + 2 * self.right
+        seen = seen.reshape(2, _KEPT, -1)
+        seen >>= (seen.max(axis=1, keepdims=True) > _MOST_SEEN)
+        # An id that is new here wears down the rarer one and then takes its place.
+        second = seen[:, 1] <= seen[:, 0]
+        new = ~self.right.reshape(2, _KEPT, -1).any(axis=1)
+        rarer = np.stack([new & ~second, new & second], axis=1)
+        taken = rarer & (seen < 3)
+        seen = np.where(taken, 2, seen - rarer)
+        entries = (np.where(taken, symbols, self.ids.reshape(seen.shape)) << 8 | seen).view(np.uint64)
+        for table, at, pair in zip(self.followers, self.slots, entries):
+            table[at] = pair[0] << _WORD | pair[1]
         self.last = np.stack([symbols, self.last[0]])
-        self.recent.append(symbols[outcome == 2])
+        self.recent.append(symbols)
         if len(self.recent) == 4:
+            credit = self.parts * 16 // self.size
+            for order, part in enumerate([16 - credit.sum(axis=0), *credit]):
+                self.weights[:, order] += np.bincount(self.kind, part, minlength=64).astype(np.int64)
             self.counts += 24 * np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
             self.recent = []
             self._total()
@@ -87,33 +126,20 @@ def encode_ids(ids: np.ndarray) -> bytes:
     symbols = int(ids.max()) + 1 if n else 1
     grid = np.zeros(lanes * steps, dtype=np.int64)
     grid[:n] = ids
-    grid = grid.reshape(lanes, steps).T
     model = _Model(lanes, symbols)
     low, width = np.zeros(lanes, dtype=np.uint64), np.full(lanes, 2**64 - 1, dtype=np.uint64)
     owners, words = [], []
-
-    def narrow(at, start, size, total) -> None:
-        a, w = low[at], width[at] // total.astype(np.uint64)
-        a += w * start.astype(np.uint64)
-        w *= size.astype(np.uint64)
-        out = _shift(a, w)
-        owners.append(out if isinstance(at, slice) else at[out])
-        words.append((a[out] >> _WORD).astype(np.uint32))
-        a[out] <<= _WORD
-        w[out] <<= _WORD
-        low[at], width[at] = a, w
-
-    for row in grid:
-        proposed, odds = model.propose()
-        outcome = np.where(proposed[0] == row, 0, np.where(proposed[1] == row, 1, 2))
-        ends = np.cumsum(odds, axis=1)
-        size = odds[np.arange(lanes), outcome]
-        narrow(slice(None), ends[np.arange(lanes), outcome] - size, size, ends[:, 2])
-        rest = np.flatnonzero(outcome == 2)
-        if len(rest):
-            got = row[rest]
-            narrow(rest, model.below[got], model.counts[got], model.below[-1:])
-        model.learn(row, outcome)
+    for row in np.ascontiguousarray(grid.reshape(lanes, steps).T):
+        width //= model.predict().astype(np.uint64)
+        start, size = model.interval(row)
+        low += width * start.astype(np.uint64)
+        width *= size.astype(np.uint64)
+        out = _shift(low, width)
+        owners.append(out)
+        words.append((low[out] >> _WORD).astype(np.uint32))
+        low[out] <<= _WORD
+        width[out] <<= _WORD
+        model.learn(row)
     every = np.arange(lanes)
     owners += [every, every]
     words += [(low >> _WORD).astype(np.uint32), (low & _LOW).astype(np.uint32)]
@@ -134,36 +160,20 @@ def decode_ids(payload: bytes) -> np.ndarray:
     at_word += 2
     model = _Model(lanes, symbols)
     low, width = np.zeros(lanes, dtype=np.uint64), np.full(lanes, 2**64 - 1, dtype=np.uint64)
-
-    def value(at, total) -> np.ndarray:
-        width[at] //= total.astype(np.uint64)
-        return np.minimum((code[at] - low[at]) // width[at], total.astype(np.uint64) - _ONE).astype(np.int64)
-
-    def narrow(at, start, size) -> None:
-        a, w = low[at] + width[at] * start.astype(np.uint64), width[at] * size.astype(np.uint64)
-        out = _shift(a, w)
-        lane = out if isinstance(at, slice) else at[out]
-        a[out] <<= _WORD
-        w[out] <<= _WORD
-        low[at], width[at] = a, w
-        code[lane] = code[lane] << _WORD | words[np.minimum(at_word[lane], len(words) - 1)]
-        at_word[lane] += 1
-
     grid = np.zeros((steps, lanes), dtype=np.int64)
     for row in grid:
-        proposed, odds = model.propose()
-        ends = np.cumsum(odds, axis=1)
-        found = value(slice(None), ends[:, 2])
-        outcome = (found[:, None] >= ends[:, :2]).sum(axis=1)
-        size = odds[np.arange(lanes), outcome]
-        narrow(slice(None), ends[np.arange(lanes), outcome] - size, size)
-        row[:] = np.where(outcome == 0, proposed[0], proposed[1])
-        rest = np.flatnonzero(outcome == 2)
-        if len(rest):
-            got = np.searchsorted(model.below, value(rest, model.below[-1:]), side="right") - 1
-            narrow(rest, model.below[got], model.counts[got])
-            row[rest] = got
-        model.learn(row, outcome)
+        total = model.predict().astype(np.uint64)
+        width //= total
+        row[:] = model.find(np.minimum((code - low) // width, total - _ONE).astype(np.int64))
+        start, size = model.interval(row)
+        low += width * start.astype(np.uint64)
+        width *= size.astype(np.uint64)
+        out = _shift(low, width)
+        low[out] <<= _WORD
+        width[out] <<= _WORD
+        code[out] = code[out] << _WORD | words[np.minimum(at_word[out], len(words) - 1)]
+        at_word[out] += 1
+        model.learn(row)
     return grid.T.reshape(-1)[:n].astype(np.uint32)
 
 
