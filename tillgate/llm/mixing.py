@@ -16,7 +16,7 @@ from tillgate.llm.tables import stored
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 
-_GROUP = 1000
+_UNIT = 1 << 24
 _STEPS = 60
 _LONG = 1000
 
@@ -157,7 +157,8 @@ def mix_sources(
     Copies are whole numbers from 0 to ``max_copies``.  The longest documents get theirs
     first, and the rates of the others are solved again for the words still missing.  So
     each source's words, copies counted, differ from its target by a thousandth of the
-    source at most, unless its shorter documents cannot make up for a long one.  Documents
+    source at most.  A source of so few documents that each holds more than that may miss
+    by about its shortest one, or more where the others cannot make up for a long one.  Documents
     of equal source and size share their rate, and a hash of doc_id decides which of
     them get the odd copies, so reruns agree.  Texts without words get no copy.
     """
@@ -167,7 +168,7 @@ def mix_sources(
     counts = stored(numbered.where("size > 0").groupBy("source_no", "size").agg(F.count("*").alias("n")), "mixing-counts")
     rates = balance_rates(counts, targets.where("target > 0"), max_copies)
     rounded = stored(round_longest(counts, rates, max_copies), "mixing-longest")
-    fixed = rounded.select("source_no", F.inline("fixed")).withColumn("part", F.lit(0).cast("long"))
+    fixed = rounded.select("source_no", F.inline("fixed"))
     rest = rates.drop("target").join(rounded.select("source_no", F.col("gap").alias("target"), "left"), "source_no")
     shorter = stored(counts.join(fixed, ["source_no", "size"], "left_anti"), "mixing-shorter")
     solvable = (F.col("target") > 0) & (F.col("target") < max_copies * F.col("left"))
@@ -175,41 +176,38 @@ def mix_sources(
     settled = rest.where(~solvable).select("source_no", "target", "mean_size", (F.signum("target") * 2e6 - 1e6).alias("tilt"))
     rates = balance_rates(shorter, rest.where(solvable), max_copies).unionByName(settled)
 
-    # Large groups of equal size are split by hash, so that no step sees one whole.
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / _GROUP))
-    rows = numbered.join(counts, ["source_no", "size"], "left").withColumn("part", F.coalesce(part, F.lit(0)))
-    down = Window.partitionBy("source_no").orderBy(F.desc("size"), "part")
-    group = ["source_no", "size", "part"]
-    wanted = F.floor(F.sum(F.col("m") * F.least(_rate(max_copies), F.lit(max_copies))).over(down) + 0.5)
-    shares = (
-        rows.where("size > 0").groupBy(*group).agg(F.count("*").alias("m"))
-        .join(fixed, ["source_no", "size"], "left_anti")
-        .join(rates, "source_no")
-        .withColumn("upto", wanted)
-        .withColumn("total", F.col("upto") - F.coalesce(F.lag("upto").over(down), F.lit(0)))
-        .withColumn("total", F.greatest(F.lit(0), F.least(F.col("total"), F.col("m") * max_copies)))
+    held = F.col("total") * F.lit(_UNIT) / F.col("m")
+    rate = F.coalesce(held, F.least(_rate(max_copies), F.lit(max_copies)) * _UNIT, F.lit(0))
+    rated = (
+        numbered.join(fixed, ["source_no", "size"], "left")
+        .join(rates.select("source_no", "tilt"), "source_no", "left")
+        .withColumn("rate", F.when(F.col("size") > 0, F.floor(rate)).otherwise(0).cast("long"))
+        .select("doc_id", "source", "source_no", "size", "source_size", "target", "rate")
     )
-    whole = Window.partitionBy("source_no")
-    for _ in range(3):  # One copy more or less of the document closest to what is missing.
-        short = F.col("target") - F.sum(F.col("total") * F.col("size")).over(whole)
-        fits = F.when(F.col("short") > 0, F.col("total") < F.col("m") * max_copies).otherwise(F.col("total") > 0)
-        helps = fits & (F.col("size") < 2 * F.abs("short"))
-        nearest = Window.partitionBy("source_no").orderBy(
-            F.desc("helps"), F.abs(F.col("size") - F.abs("short")), F.desc("size"), "part"
-        )
-        shares = (
-            shares.withColumn("short", short)
-            .withColumn("helps", helps)
-            .withColumn("place", F.row_number().over(nearest))
-            .withColumn("total", F.when(F.col("helps") & (F.col("place") == 1), F.col("total") + F.signum("short").cast("long")).otherwise(F.col("total")))
-        )
-    shares = stored(shares.select(*group, "m", "total").unionByName(fixed), "mixing-shares")
-    ranked = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
-    copies = F.floor(F.col("total") / F.col("m")) + (F.col("rank") <= F.col("total") % F.col("m")).cast("long")
+    return round_in_order(rated).select("doc_id", "source", "size", "source_size", "target", F.col("copies").cast("int"))
+
+
+def round_in_order(rated: DataFrame) -> DataFrame:
+    """``rated`` with whole ``copies`` for its ``rate``, which counts in units of 2**-24 copies.
+
+    Documents of a source queue up by size, the longest first, and equal ones by a hash of
+    doc_id.  Each gets what the rounded sum of rates grows by with it, so the words taken
+    stay within half the longest document of those wanted.  Sums are formed in slices of
+    the queue and carried over from slice to slice, so no task sees a whole source.
+    """
+    draw = F.xxhash64("doc_id", F.lit(1)).alias("draw")
+    queue = rated.select("*", draw).repartitionByRange("source_no", F.desc("size"), "draw")
+    queue = stored(queue.withColumn("slice", F.spark_partition_id()), "mixing-queue")
+    slices = queue.groupBy("source_no", "slice").agg(F.sum("rate").alias("rates"))
+    earlier = F.sum("rates").over(Window.partitionBy("source_no").orderBy("slice")) - F.col("rates")
+    slices = stored(slices.select("source_no", "slice", earlier.alias("earlier")), "mixing-slices")
+    within = Window.partitionBy("slice", "source_no").orderBy(F.desc("size"), "draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    whole = lambda units: F.shiftright(units + _UNIT // 2, 24)
     return (
-        rows.withColumn("rank", ranked)
-        .join(shares, group, "left")
-        .select("doc_id", "source", "size", "source_size", "target", F.coalesce(copies, F.lit(0)).cast("int").alias("copies"))
+        queue.withColumn("upto", F.sum("rate").over(within))
+        .join(slices, ["source_no", "slice"])
+        .withColumn("upto", F.col("upto") + F.col("earlier"))
+        .withColumn("copies", whole(F.col("upto")) - whole(F.col("upto") - F.col("rate")))
     )
 
 
