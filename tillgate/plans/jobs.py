@@ -16,6 +16,7 @@ from tillgate.operators import gates as G
 from tillgate.operators import models as ML
 from tillgate.operators import monitor as M
 from tillgate.operators import profile as P
+from tillgate.operators import rules as R
 from tillgate.operators.silver import build_silver, keep_latest
 from tillgate.sources.tables import read_pos_transactions
 
@@ -332,3 +333,15 @@ def price_anomaly_summary_by_product(spark: SparkSession, data_dir: str) -> Data
 def late_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores whose late rate shifted, and since which ingestion day."""
     return ML.late_rate_shifts(_bronze(spark, data_dir))
+
+
+def column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze columns that settle another one, and how many rows break each such rule."""
+    bronze = _bronze(spark, data_dir)
+    return R.column_rules(bronze, bronze.columns)
+
+
+def values_breaking_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze values that differ from what the same id, batch or time has in most rows."""
+    bronze = _bronze(spark, data_dir)
+    return R.rule_breaks(bronze, list(R.find_rules(bronze, bronze.columns)))
