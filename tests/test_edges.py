@@ -125,6 +125,11 @@ def test_merge_equals_rebuild(spark, bronze, silver):
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, silver.collect()), key=str)
 
 
+def test_upsert_counts_read_only_what_ranks_batches(bronze):
+    plan = upsert_counts_per_batch(bronze)._jdf.queryExecution().optimizedPlan().toString()
+    assert "max(ingestion_time" in plan and "max(struct(ingestion_time" not in plan
+
+
 def test_upsert_counts_do_not_depend_on_blocks(bronze, monkeypatch):
     whole = upsert_counts_per_batch(bronze).collect()
     monkeypatch.setattr(incremental, "BLOCK_STEPS", 2)
