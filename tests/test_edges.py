@@ -125,6 +125,19 @@ def test_merge_equals_rebuild(spark, bronze, silver):
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, silver.collect()), key=str)
 
 
+def test_added_changes_show_before_any_day_is_rewritten(spark, bronze, silver):
+    location = new_workspace(spark, "changes-test")
+    first = silver_store.replace_silver(spark, build_silver(bronze.where(F.col("source_batch") != "b2"), processed_at=T0), location)
+    days = silver_store._manifest(spark, location)
+    silver_store.add_changes(spark, build_silver(bronze.where(F.col("source_batch") == "b2"), processed_at=T0), location)
+    expected = sorted(map(tuple, silver.collect()), key=str)
+    assert silver_store._manifest(spark, location) == days and silver_store.versions(spark, location) == [first]
+    assert sorted(map(tuple, silver_store.read_silver(spark, location).collect()), key=str) == expected
+    assert silver_store.merge_changes(spark, location) > first
+    assert not silver_store.pending_changes(spark, location)
+    assert sorted(map(tuple, silver_store.read_silver(spark, location).collect()), key=str) == expected
+
+
 def test_upsert_counts_read_only_what_ranks_batches(bronze):
     plan = upsert_counts_per_batch(bronze)._jdf.queryExecution().optimizedPlan().toString()
     assert "max(ingestion_time" in plan and "max(struct(ingestion_time" not in plan

@@ -89,8 +89,8 @@ def stamp_processed_at(df: DataFrame, at: _dt.datetime | Column | None = None) -
     return df.withColumn("silver_processed_at", value)
 
 
-def enrich(latest: DataFrame, config: QualityConfig = DEFAULT_CONFIG, processed_at=None) -> DataFrame:
-    """Turns chosen Bronze versions (eight text columns) into the 15 Silver columns."""
+def enrich(latest: DataFrame, config: QualityConfig = DEFAULT_CONFIG, processed_at=None, keep: Sequence[str] = ()) -> DataFrame:
+    """Turns chosen Bronze versions (eight text columns) into the 15 Silver columns, followed by those to ``keep``."""
     out = (
         latest.transform(cast_numerics)
         .transform(add_total_amount)
@@ -100,7 +100,7 @@ def enrich(latest: DataFrame, config: QualityConfig = DEFAULT_CONFIG, processed_
         .transform(flag_validity)
         .transform(stamp_processed_at, processed_at)
     )
-    return out.select(*SILVER_COLUMNS)
+    return out.select(*SILVER_COLUMNS, *keep)
 
 
 def build_silver(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG, processed_at=None) -> DataFrame:
