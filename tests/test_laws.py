@@ -13,9 +13,12 @@ from tillgate.functions import exprs as X
 from tillgate.operators import approx as A
 from tillgate.operators import faults as FL
 from tillgate.operators import models as ML
+from tillgate.operators.incremental import batch_order
 from tillgate.operators.silver import build_silver
+from tillgate.plans import incremental as plans_incremental
 from tillgate.plans.incremental import apply_batches_in_order
 from tillgate.sources import bronze as B
+from tillgate.sources import silver_store as S
 from tillgate.sources.batch_files import parse_data_lines
 from tillgate.sources.csv_export import export_csv_batches
 from tillgate.sources import storage
@@ -228,3 +231,24 @@ def test_anomaly_summary_adds_up(spark, pos):
     assert totals[0] == flags.count()
     assert totals[1] == flags.where("is_price_anomaly").count()
     flags.unpersist()
+
+
+def test_every_step_shows_its_batch_whether_or_not_it_is_merged(spark, pos, monkeypatch):
+    monkeypatch.setattr(plans_incremental, "MERGE_STEPS", 2)
+    cols = [c for c in SILVER_COLUMNS if c != "silver_processed_at"]
+    batches = [r.source_batch for r in batch_order(pos).orderBy("step").collect()][:4]
+    ws = storage.new_workspace(spark, "test-steps")
+    for n in range(1, len(batches) + 1):
+        found = apply_batches_in_order(spark, pos, ws, max_steps=1)
+        so_far = pos.where(F.coalesce("source_batch", F.lit("-")).isin([b or "-" for b in batches[:n]]))
+        assert normalize_rows(found.select(*cols).collect()) == normalize_rows(build_silver(so_far).select(*cols).collect())
+
+
+def test_a_step_does_not_read_the_silver_before_it(spark, pos, monkeypatch):
+    merges = []
+    merge = S.merge_changes
+    monkeypatch.setattr(S, "merge_changes", lambda *given: merges.append(1) or merge(*given))
+    many = pos.limit(200).withColumn("source_batch", F.concat(F.lit("b"), F.pmod(F.xxhash64("transaction_id"), F.lit(20))))
+    final = apply_batches_in_order(spark, many, storage.new_workspace(spark, "test-many"))
+    assert len(merges) == 1
+    assert final.count() == many.select("transaction_id").distinct().count()
