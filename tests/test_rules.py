@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from tillgate.operators import rules
 from tillgate.operators.rules import Rule, column_rules, find_rules, rule_breaks
 from tillgate.sources.tables import read_pos_transactions
 
@@ -59,3 +60,10 @@ def test_pairs_of_columns_and_values_that_break_them(spark):
 def test_no_rows_have_no_rules(spark):
     table = spark.createDataFrame([], "a int, b int")
     assert column_rules(table, ["a", "b"]).isEmpty() and rule_breaks(table, []).isEmpty()
+
+
+def test_rows_with_an_id_of_their_own_are_left_out_early(spark):
+    table = spark.createDataFrame([(i if i else 1, i % 2, i % 3) for i in range(100)] + [(None, 1, 1)] * 2, "id int, a int, b int")
+    assert sorted(map(tuple, rules._sharing(table, ("id",)).collect())) == [(1, 0, 0), (1, 1, 1)]
+    counts = rules._value_counts(table, [Rule(("id",), "a"), Rule(("id",), "b"), Rule(("a",), "b")])
+    assert {r.rule: r.n for r in counts.groupBy("rule").sum("n").toDF("rule", "n").collect()} == {0: 2, 1: 2, 2: 102}

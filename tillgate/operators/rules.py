@@ -53,11 +53,28 @@ def _digest(columns) -> F.Column:
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
 
 
+def _sharing(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The rows whose values in ``columns`` are known and also stand in another row."""
+    keys = rows.where(_known(columns)).groupBy(*[F.col(c).alias(f"_{i}") for i, c in enumerate(columns)]).count().where("count > 1")
+    return rows.join(keys, reduce(and_, [F.col(c) == F.col(f"_{i}") for i, c in enumerate(columns)]), "left_semi")
+
+
 def _value_counts(rows: DataFrame, rules: list[Rule], shown: Callable[..., F.Column] = _texts) -> DataFrame:
-    """(rule, key, value, n) for the known values of each rule's columns, as ``shown`` gives them."""
+    """(rule, key, value, n) for the known values of each rule's columns, as ``shown`` gives them.
+
+    A row that shares its determining values with no other tells nothing.  Where most rows
+    are such, as with ids, they are left out before the rest is repeated for every rule.
+    """
+    sets = sorted({r.determinants for r in rules})
+    total, *found = rows.agg(F.count("*"), *[F.approx_count_distinct(F.xxhash64(*s)) for s in sets]).first()
+    mostly_unique = [s for s, n in zip(sets, found) if n > total / 2]
     entry = lambda i, r: F.struct(F.lit(i).alias("rule"), shown(r.determinants).alias("key"), shown([r.dependent]).alias("value"))
-    entries = [F.when(_known([*r.determinants, r.dependent]), entry(i, r)) for i, r in enumerate(rules)]
-    return rows.select(F.inline(F.array_compact(F.array(*entries)))).groupBy("rule", "key", "value").agg(F.count("*").alias("n"))
+    parts = []
+    for source, chosen in [(rows, set(sets) - set(mostly_unique)), *[(_sharing(rows, s), {s}) for s in mostly_unique]]:
+        entries = [F.when(_known([*r.determinants, r.dependent]), entry(i, r)) for i, r in enumerate(rules) if r.determinants in chosen]
+        if entries:
+            parts.append(source.select(F.inline(F.array_compact(F.array(*entries)))))
+    return reduce(DataFrame.unionByName, parts).groupBy("rule", "key", "value").agg(F.count("*").alias("n"))
 
 
 def _measured(rows: DataFrame, rules: list[Rule]) -> dict[Rule, tuple[int, int]]:
