@@ -1,4 +1,4 @@
-"""Drift of deliveries against plain Python.  Rows of the last two tests are made up."""
+"""Drift of deliveries against plain Python.  Rows of the last three tests are made up."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillgate.config import BRONZE_SCHEMA
 from tillgate.functions import exprs as X
@@ -64,3 +65,14 @@ def test_a_changed_constant_is_flagged(spark):
     old, new = [("S1", "P1", "1", "2.5", 0)] * 100, [("S2", "P2", "2", "9", 0)] * 100
     got = {r.column_name: (r.distance, r.drifted) for r in drift.batch_drift(bronze_of(spark, [old, new])).collect()}
     assert got == {**dict.fromkeys([*drift.TEXTS, "unit_price"], (1.0, True)), "lag": (0.0, False)}
+
+
+def test_a_task_holds_the_values_of_few_batches(spark, monkeypatch):
+    def count_rows(rows):
+        return rows.head(1).assign(distance=float(len(rows)))[["step", "column_name", "distance"]].assign(step=int(rows["step"].max()))
+
+    monkeypatch.setattr(drift, "_compare_block", count_rows)
+    steps = spark.range(1, 201).selectExpr("id as step", "50L as size", "(id - 1) * 50 as history")
+    counts = steps.selectExpr("step", "'lag' as column_name", "explode(sequence(1, 50)) as value", "1L as n").withColumn("value", F.col("value").cast("double"))
+    held = [r.distance for r in drift._rank_distances(counts, steps).collect()]
+    assert len(held) == 7 and max(held) <= 33 * 50

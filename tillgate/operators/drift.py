@@ -20,8 +20,9 @@ TEXTS = ("store_id", "product_id", "quantity")
 
 #: How often chance alone may flag a column of a batch, at most.
 CHANCE = 0.001
-#: Batches that one task compares in turn, from the history before the first of them.
-BLOCK_STEPS = 256
+#: Batches that one task compares in turn, from the history before the first of them.  It
+#: holds their values at once, while another block costs only one row per distinct value.
+BLOCK_STEPS = 32
 
 
 def _unpivot(rows: DataFrame, columns: dict[str, F.Column]) -> DataFrame:
