@@ -262,6 +262,24 @@ def test_language_accuracy_on_held_out_documents(spark, sf0001):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_languages_are_learned_from_every_text(spark):
+    # Words made up for the test; each of the last 20 texts has letters of its own.
+    rows = [(i, "p", words(i, 12)) for i in range(1500)] + [(i, "q", words(i, 12).upper()) for i in range(1500, 1510)]
+    rare = [(2000 + i, "p", f"{chr(0x3B1 + i)}{chr(0x3B2 + i)} " * 3) for i in range(20)]
+    table = spark.createDataFrame([*rows, *rare], "doc_id long, lang string, text string")
+    model = language.learn_languages(table)
+    texts = {k: [t for _, lang, t in [*rows, *rare] if lang == k] for k in "pq"}
+    want = language.fit(texts)
+    assert model.languages == want.languages and np.isfinite(model.limits).all()
+    assert all(np.array_equal(a, b) for a, b in zip(model.grams, want.grams))
+    assert all(np.allclose(a, b) for a, b in zip(model.chances + model.backoffs, want.chances + want.backoffs))
+    assert all(model.identify(t)[0] == "p" for _, _, t in rare)
+    codes = np.concatenate([[32, 97, 98, c] for c in [*range(97, 123), 32]]).astype(np.uint64)
+    short = language.learn_languages(table, most=300)
+    assert max(map(len, short.grams)) <= 601 < len(model.grams[-1])
+    assert np.all(short.chance(codes, np.arange(3, len(codes), 4), 4).sum(axis=0) <= 1 + 1e-9)
+
+
 def test_likeness_follows_the_shared_shingles(docs):
     a = words(1, 600)
     b = " ".join(a.split()[:450] + words(2, 150).split())
