@@ -43,6 +43,16 @@ def test_history_replays_silver(spark, data_dir):
         assert same(past.where(held).select(*VALUES), build_silver(known).select(*VALUES))
 
 
+def moved_whole(df, capsys) -> int:
+    """How many exchanges of the plan move rows with all their columns."""
+    df.explain("formatted")
+    return sum(") Exchange\n" in part and "product_id" in part for part in capsys.readouterr().out.split("\n\n"))
+
+
+def test_history_moves_whole_rows_once(spark, sf0001, capsys):
+    assert moved_whole(history.silver_history(read_pos_transactions(spark, sf0001)), capsys) == 1
+
+
 def test_revenue_as_known_equals_rebuilds(spark, data_dir):
     bronze = read_pos_transactions(spark, data_dir).withColumn("day", X.utc_date("ingestion_time")).cache()
     got = {}

@@ -9,6 +9,9 @@ from tillgate.config import BRONZE_COLUMNS, DEFAULT_CONFIG, SILVER_COLUMNS, Qual
 from tillgate.functions import exprs as X
 from tillgate.operators.silver import add_total_amount, cast_numerics, classify_invalid, enrich, flag_validity, newest
 
+#: Comes before every day, as a missing one does.
+_NO_DAY = -(1 << 31)
+
 
 def silver_history(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every version of a sale that was ever current, with ``valid_from`` and ``valid_to``.
@@ -16,23 +19,24 @@ def silver_history(bronze: DataFrame, config: QualityConfig = DEFAULT_CONFIG) ->
     A key has one version per distinct ingestion time, the best row of that time.  It
     holds from then (NULL: from the beginning) until the key's next one (NULL: still).
     Successors are looked up within a day first and then between days, so a key with
-    very many versions, such as the missing one, is spread over its days.
+    very many versions, such as the missing one, is spread over its days.  Whole rows are
+    brought together by key and day once; between days only times are moved.
     """
     key, time = config.key, config.ingest_time
-    versions = newest(bronze.select(*BRONZE_COLUMNS), [key, time], [c for c in config.version_order if c != time])
-    dated = enrich(versions, config).withColumn("_day", X.utc_date(time))
-    firsts = dated.groupBy(key, "_day").agg(F.min(time).alias("_first"))
-    days = Window.partitionBy(key).orderBy(F.asc_nulls_first("_day"))
-    firsts = firsts.select(
-        F.col(key).alias("_key"), F.col("_day").alias("_on"), F.lead("_first").over(days).alias("_next")
-    )
-    in_day = Window.partitionBy(key, "_day").orderBy(F.asc_nulls_first(time))
-    followed = dated.withColumn("_later", F.lead(time).over(in_day))
-    joined = followed.join(firsts, F.col(key).eqNullSafe(F.col("_key")) & F.col("_day").eqNullSafe(F.col("_on")))
+    # Columns without NULL, so that the join can use the rows where they are.
+    place = {"_known": F.col(key).isNotNull(), "_key": F.coalesce(key, F.lit("")), "_day": F.coalesce(F.unix_date(X.utc_date(time)), F.lit(_NO_DAY))}
+    dated = bronze.select(*BRONZE_COLUMNS).withColumns(place)
+    firsts = dated.groupBy(*place).agg(F.min(time).alias("_first"))
+    days = Window.partitionBy("_known", "_key").orderBy("_day")
+    firsts = firsts.select(*place, F.lead("_first").over(days).alias("_next")).where("_next is not null")
+    together = dated.drop(key).repartition(*place)
+    versions = newest(together, [*place, time], [c for c in config.version_order if c != time])
+    followed = versions.withColumn("_later", F.lead(time).over(Window.partitionBy(*place).orderBy(F.asc_nulls_first(time))))
+    joined = followed.join(firsts, [*place], "left").withColumn(key, F.when(F.col("_known"), F.col("_key")))
     until = F.coalesce("_later", "_next")
     kept = [c for c in SILVER_COLUMNS if c not in (key, time, "silver_processed_at")]
-    return joined.select(
-        key, F.col(time).alias("valid_from"), until.alias("valid_to"), until.isNull().alias("is_current"), *kept
+    return enrich(joined.withColumn("_until", until), config, keep=["_until"]).select(
+        key, F.col(time).alias("valid_from"), F.col("_until").alias("valid_to"), F.col("_until").isNull().alias("is_current"), *kept
     )
 
 
