@@ -46,6 +46,26 @@ def test_cycle_rerun_appends_nothing_and_repeats_gates(spark, sf001):
     assert os.path.isdir(f"{ws}/reports/revenue_by_store") and os.path.isdir(f"{ws}/reports/batch_quality")
 
 
+def test_rebuild_moves_only_sales_of_several_dates_by_key(spark, capsys):
+    from datetime import datetime as at
+
+    from tillgate.config import BRONZE_SCHEMA, SILVER_COLUMNS
+    from tillgate.sources import silver_store as S
+
+    days = [at(2024, 3, d) for d in (1, 2, 3)]
+    keys = [("once", days[:1]), ("moved", days), ("dated", [None, days[1]]), ("undated", [days[1], None]), (None, [*days, None]), ("same", days[:1] * 3)]
+    rows = [(k, "s", "p", str(i), "1.5", t, at(2024, 3, 5, i), f"b{i}") for k, times in keys for i, t in enumerate(times, 1)]
+    bronze = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    location = f"{storage.new_workspace(spark, 'test-dates')}/silver"
+    got = S.read_silver(spark, location, S.rebuild_silver(spark, bronze, location))
+    values = [c for c in SILVER_COLUMNS if c != "silver_processed_at"]
+    assert normalize_rows(got.select(*values).collect()) == normalize_rows(build_silver(bronze).select(*values).collect())
+    S.latest_by_day(spark, bronze).explain("formatted")
+    parts = [p for p in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in p and "product_id" in p]
+    # One for all rows, by date, and one for the sales found to have several dates.
+    assert len(parts) == 2 and sum("hashpartitioning(transaction_date" in p for p in parts) == 1
+
+
 def test_silver_files_are_sorted_within_each_date(spark, sf001):
     import glob
 

@@ -10,7 +10,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillgate.operators.silver import build_silver
 from tillgate.sources import bronze as B
 from tillgate.sources import silver_store as S
 from tillgate.sources import storage
@@ -60,7 +59,7 @@ def rebuild_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces Silver with a full rebuild over pos_transactions; returns the new version."""
     ws = storage.new_workspace(spark, "silver")
     location = f"{ws}/silver"
-    version = S.replace_silver(spark, build_silver(read_pos_transactions(spark, data_dir)), location)
+    version = S.rebuild_silver(spark, read_pos_transactions(spark, data_dir), location)
     return S.read_silver(spark, location, version)
 
 
