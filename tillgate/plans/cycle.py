@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillgate.operators import gates as G
 from tillgate.operators import monitor as M
 from tillgate.operators import profile as P
-from tillgate.operators.silver import build_silver
 from tillgate.sources import bronze as B
 from tillgate.sources import silver_store as S
 from tillgate.sources import storage
@@ -35,7 +34,7 @@ def quality_cycle(spark: SparkSession, lines: DataFrame, workspace: str) -> Data
     }
     for name, report in profiles.items():
         S.write_report(report, reports, name)
-    version = S.replace_silver(spark, build_silver(bronze), silver_loc)
+    version = S.rebuild_silver(spark, bronze, silver_loc)
     silver = S.read_silver(spark, silver_loc, version)
     monitors = {
         "late_rate": M.late_rate(silver),
@@ -73,7 +72,7 @@ def quality_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_pos_transactions(spark, data_dir)
     ws = storage.new_workspace(spark, "gates")
     silver_loc = f"{ws}/silver"
-    version = S.replace_silver(spark, build_silver(bronze), silver_loc)
+    version = S.rebuild_silver(spark, bronze, silver_loc)
     silver = S.read_silver(spark, silver_loc, version)
     path = S.write_report(G.quality_gate_summary(bronze, silver), f"{ws}/reports", "quality_gate_summary")
     return spark.read.parquet(path)
