@@ -67,3 +67,10 @@ def test_rows_with_an_id_of_their_own_are_left_out_early(spark):
     assert sorted(map(tuple, rules._sharing(table, ("id",)).collect())) == [(1, 0, 0), (1, 1, 1)]
     counts = rules._value_counts(table, [Rule(("id",), "a"), Rule(("id",), "b"), Rule(("a",), "b")])
     assert {r.rule: r.n for r in counts.groupBy("rule").sum("n").toDF("rule", "n").collect()} == {0: 2, 1: 2, 2: 102}
+
+
+def test_few_values_do_not_pass_for_a_rule(spark):
+    table = spark.range(20_000).selectExpr("id % 10 a", "id div 10 % 10 b", "id % 10 div 2 c")
+    wrong, right = Rule(("a",), "b"), Rule(("a",), "c")
+    assert rules._plausible(table, [wrong, right], 0.05) == [wrong, right]
+    assert rules._not_refuted(table, [wrong, right], 0.05) == [right]

@@ -2,7 +2,8 @@
 
 A rule says that rows with equal determining columns have one value in another column.
 Grouping by that column as well then splits hardly any group, which sketches of the
-numbers of groups show in one pass.  Only rules that survive it are counted exactly.
+numbers of groups show in one pass.  Rules that survive it are tried on a part of the
+rows, which can only refute them, and those left are counted exactly on all rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 #: Sketches have 2**SKETCH_BITS registers; a rule may be off by SKETCH_MARGIN standard errors.
 SKETCH_BITS = 12
 SKETCH_MARGIN = 4
+#: Rules are first tried on this many times the share of rows that may break one.
+PROOF = 2
 
 
 class Rule(NamedTuple):
@@ -55,8 +58,9 @@ def _digest(columns) -> F.Column:
 
 def _sharing(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The rows whose values in ``columns`` are known and also stand in another row."""
-    keys = rows.where(_known(columns)).groupBy(*[F.col(c).alias(f"_{i}") for i, c in enumerate(columns)]).count().where("count > 1")
-    return rows.join(keys, reduce(and_, [F.col(c) == F.col(f"_{i}") for i, c in enumerate(columns)]), "left_semi")
+    rows, key = rows.where(_known(columns)), F.xxhash64(*columns)
+    keys = rows.groupBy(key.alias("_key")).count().where("count > 1")
+    return rows.join(keys, key == F.col("_key"), "left_semi")
 
 
 def _value_counts(rows: DataFrame, rules: list[Rule], shown: Callable[..., F.Column] = _texts) -> DataFrame:
@@ -67,14 +71,18 @@ def _value_counts(rows: DataFrame, rules: list[Rule], shown: Callable[..., F.Col
     """
     sets = sorted({r.determinants for r in rules})
     total, *found = rows.agg(F.count("*"), *[F.approx_count_distinct(F.xxhash64(*s)) for s in sets]).first()
-    mostly_unique = [s for s, n in zip(sets, found) if n > total / 2]
-    entry = lambda i, r: F.struct(F.lit(i).alias("rule"), shown(r.determinants).alias("key"), shown([r.dependent]).alias("value"))
     parts = []
-    for source, chosen in [(rows, set(sets) - set(mostly_unique)), *[(_sharing(rows, s), {s}) for s in mostly_unique]]:
-        entries = [F.when(_known([*r.determinants, r.dependent]), entry(i, r)) for i, r in enumerate(rules) if r.determinants in chosen]
-        if entries:
-            parts.append(source.select(F.inline(F.array_compact(F.array(*entries)))))
-    return reduce(DataFrame.unionByName, parts).groupBy("rule", "key", "value").agg(F.count("*").alias("n"))
+    for s, n in zip(sets, found):
+        chosen = [(i, r) for i, r in enumerate(rules) if r.determinants == s]
+        entry = lambda i, r: F.struct(F.lit(i).alias("rule"), shown(s).alias("key"), shown([r.dependent]).alias("value"))
+        if n > total / 2:
+            entries = [F.when(_known([*s, r.dependent]), entry(i, r)) for i, r in chosen]
+            parts.append(_sharing(rows, s).select(F.inline(F.array_compact(F.array(*entries)))))
+        else:
+            # Counted rule by rule, a task holds the values of one at a time.
+            parts += [rows.where(_known([*s, r.dependent])).select(entry(i, r).alias("_")).select("_.*") for i, r in chosen]
+    counted = [part.groupBy("rule", "key", "value").agg(F.count("*").alias("n")) for part in parts]
+    return reduce(DataFrame.unionByName, counted)
 
 
 def _measured(rows: DataFrame, rules: list[Rule]) -> dict[Rule, tuple[int, int]]:
@@ -84,6 +92,18 @@ def _measured(rows: DataFrame, rules: list[Rule]) -> dict[Rule, tuple[int, int]]
     return {rules[r.rule]: (r.compared, r.breaking) for r in sums.collect()}
 
 
+def _not_refuted(rows: DataFrame, rules: list[Rule], max_breaks: float) -> list[Rule]:
+    """``rules`` without those that a small part of the rows already proves wrong.
+
+    No part of the rows breaks a rule more often than all of them do.  In a large table,
+    columns with few values look like rules to the sketches, and this spares counting
+    all rows for each of them.
+    """
+    part = rows.sample(min(1.0, PROOF * max_breaks), seed=1)
+    total, measured = rows.count(), _measured(part, rules)
+    return [r for r in rules if measured.get(r, (0, 0))[1] <= max_breaks * total]
+
+
 def find_rules(rows: DataFrame, columns: list[str], size: int = 1, max_breaks: float = 0.05, min_compared: float = 0.01) -> dict[Rule, tuple[int, int]]:
     """Rules with up to ``size`` determining columns, with the rows compared and those that break them.
 
@@ -98,6 +118,7 @@ def find_rules(rows: DataFrame, columns: list[str], size: int = 1, max_breaks: f
         known = lambda have, dependent: any(r.dependent == dependent and set(r.determinants) <= set(have) for r in found)
         level = [Rule(have, c) for have in combinations(columns, width) for c in columns if c not in have and not known(have, c)]
         level = _plausible(rows, level, max_breaks) if level else []
+        level = _not_refuted(rows, level, max_breaks) if level else []
         measured = _measured(rows, level) if level else {}
         found |= {r: (n, breaks) for r, (n, breaks) in measured.items() if n >= min_compared * total and breaks <= max_breaks * n}
     return found
