@@ -45,6 +45,23 @@ def test_history_file_keeps_every_value(spark, odd):
     assert normalize_rows(back.collect()) == normalize_rows(odd.collect())
 
 
+def test_tasks_share_the_writing_of_one_file(spark, odd):
+    path = f"{storage.new_workspace(spark, 'test-shared-writing')}/history.csv"
+    spark.sparkContext.setJobGroup("one file", "")
+    try:
+        write_csv_file(odd.repartition(4), path)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    last = status.getJobInfo(max(status.getJobIdsForGroup("one file")))
+    assert status.getStageInfo(max(last.stageIds)).numTasks > 1
+    assert len(spark.read.text(path).inputFiles()) == 1
+    lines = [r.value for r in spark.read.text(path, lineSep="\n").collect()]
+    assert lines[0] == CSV_HEADER and len(lines) == odd.count() + 1
+    write_csv_file(odd.limit(0), f"{path}.empty")
+    assert [r.value for r in spark.read.text(f"{path}.empty").collect()] == [CSV_HEADER]
+
+
 def test_tasks_share_a_delivered_file_and_accept_it_whole(spark):
     ws = storage.new_workspace(spark, "test-large-delivery")
     rows = spark.range(5000).select(
