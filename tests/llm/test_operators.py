@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -55,6 +56,17 @@ def test_word_cache_gives_the_tokenizers_ids(docs):
         assert np.frombuffer(encode.encode(text), "<u4").tolist() == want
 
 
+def test_texts_encoded_together_keep_their_own_ids():
+    # Made-up texts that mix all kinds of white space, letters and an added token.
+    parts = ["a", "b7", "é", "日本", "'s", "!", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "<|endoftext|>"]
+    rng = random.Random(5)
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)), ""]
+    words = encoder(tokenizer_file())
+    got = words.encode_all(pa.array([" before", *texts], pa.string())[1:], b"\7\0\0\0")
+    for text, ids in zip(texts, got, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [*words.tokenizer.encode(text or "", add_special_tokens=False).ids, 7]
+
+
 def test_packing_fills_sequences_without_gaps(spark, docs):
     pieces = packing.token_pieces(docs, tokenizer_file(), capacity=256)
     rows = packing.pack_best_fit(pieces.withColumn("offset", F.lit("old")), 256).collect()
